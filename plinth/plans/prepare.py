@@ -257,7 +257,10 @@ def ml_vectors(prep: Preparation, design: DataFrame, out: str = "features") -> D
         df = enc.transform(df)
         inputs += outs
     assembler = VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep")
-    return assembler.transform(df)
+    # Drop the attribute metadata: trees then split every feature, one-hot ones
+    # included, by a threshold (x <= t goes left) rather than by category sets.
+    assembled = assembler.transform(df)
+    return assembled.withColumn(out, F.col(out).alias(out, metadata={}))
 
 
 T_LONG = T.StructType([
