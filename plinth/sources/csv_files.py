@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.clean import reindex
+from plinth.session import materialize
 
 BOM = "﻿"
 _CORRUPT = "_corrupt_record"
+# Stands in for a quoted empty field while parsing, so it is not read as null.
+_EMPTY_MARK = "\u0002"
 
 
 def read_records_csv(spark: SparkSession, paths, schema: T.StructType
@@ -35,13 +38,18 @@ def read_records_csv(spark: SparkSession, paths, schema: T.StructType
            .option("columnNameOfCorruptRecord", _CORRUPT)
            .option("multiLine", True).option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", "").option("emptyValue", "")
+           .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
            .option("enforceSchema", True).option("encoding", "UTF-8")
            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
            .csv(paths)
            .withColumn("_file", F.input_file_name())
            .withColumn("_mid", F.monotonically_increasing_id()))
-    good = raw.where(F.col(_CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    # Spark refuses queries that only touch the corrupt-record column of a raw
+    # file scan; parse once into the checkpoint folder and split from there.
+    raw = materialize(raw)
+    good = raw.where(F.col(_CORRUPT).isNull()).select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
     numbered = reindex(raw.select("_file", "_mid", _CORRUPT), ["_file", "_mid"], keep=[_CORRUPT],
                        name="_pos")
     first = numbered.groupBy("_file").agg(F.min("_pos").alias("_first"))
