@@ -58,3 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give ``df`` at least one partition per core before CPU-heavy per-row work.
+
+    Large inputs already have many partitions and pass unchanged; small ones
+    (a single file, or a stage that adaptive execution coalesced) are spread
+    round-robin so tree growing and attribution use the whole cluster.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
