@@ -91,7 +91,7 @@ def ols_min_norm(stats: NormalStats, rcond: float = 1e-13) -> tuple[np.ndarray,
     return w, stats.mean_y - stats.mean_x @ w
 
 
-def lasso(stats: NormalStats, alpha: float, max_sweeps: int = 20_000, tol: float = 1e-12
+def lasso(stats: NormalStats, alpha: float, max_sweeps: int = 3_000, tol: float = 1e-10
           ) -> tuple[np.ndarray, float]:
     """Minimise (1/2n) sum (y - Xw - b)^2 + alpha |w|_1 by coordinate descent.
 
