@@ -155,6 +155,20 @@ UNSEEN_LEVELS_SQL = f"WITH l AS ({LABELLED_SALES_SQL}), li AS ({_normalized_list
             GROUP BY {c}""" for c in CATEGORICAL_FEATURES)
 
 
+NUMERIC_SHARED = {"lot", "zip_code", "residential_units", "commercial_units", "total_units",
+                  "gross_sqft", "year_built"}
+
+COMPARED_DATASETS_SQL = (
+    f"WITH s AS ({CAST_SALES_SQL}), "
+    f"li AS (SELECT * REPLACE (CAST(trim(gross_sqft, ' ') AS DOUBLE) AS gross_sqft) "
+    f"FROM ({_normalized_listings_sql()}) AS n) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{name}' AS dataset, count(*)::BIGINT AS n_rows, "
+        f"count_if({c} IS NULL) / count(*) AS null_fraction, "
+        f"count(DISTINCT {c})::BIGINT AS n_distinct, "
+        + (f"avg({c})::DOUBLE" if c in NUMERIC_SHARED else "NULL::DOUBLE") + f" AS mean FROM {t}"
+        for name, t in (("sales", "s"), ("listings", "li")) for c in SHARED_COLUMNS))
+
 # ---------------------------------------------------------------------------
 def missing_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells (null or an empty token) per raw column, highest share first."""

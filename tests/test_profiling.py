@@ -19,6 +19,7 @@ CASES = [
     (P.neighborhood_price_profile_job, P.NEIGHBORHOOD_PRICE_SQL),
     (P.unmatched_neighborhoods_job, P.UNMATCHED_NEIGHBORHOODS_SQL),
     (P.unseen_levels_report_job, P.UNSEEN_LEVELS_SQL),
+    (P.compare_datasets_job, P.COMPARED_DATASETS_SQL),
 ]
 
 
