@@ -52,8 +52,9 @@ def encoding_gate(df: DataFrame, levels: DataFrame, categorical: Sequence[str],
             F.col(f"sd_{x}").alias("std_level_means"))
         rows = part if rows is None else rows.unionByName(part)
     spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in categorical], "category_column string")
-    full = names.crossJoin(spark.createDataFrame([(x,) for x in numeric], "numeric_column string"))
+    # Every (column, feature) pair appears, even for a column without known levels.
+    full = spark.createDataFrame([(c, x) for c in categorical for x in numeric],
+                                 "category_column string, numeric_column string")
     out = full.join(rows, ["category_column", "numeric_column"], "left").select(
         "category_column", "numeric_column",
         F.coalesce(F.col("n_levels"), F.lit(0)).cast("bigint").alias("n_levels"),

@@ -30,11 +30,15 @@ def stack_columns(df: DataFrame, columns: Sequence[str], value: str = "level",
     return out
 
 
-def unpivot_row(df: DataFrame, names: Sequence[str], prefix_fields: dict) -> DataFrame:
-    """Turn a one-row aggregate with columns f'{field}__{name}' into one row per name."""
+def unpivot_row(df: DataFrame, names: Sequence[str], prefix_fields: dict,
+                carry: Sequence[str] = ("_n",)) -> DataFrame:
+    """Turn a one-row aggregate with columns f'{field}__{name}' into one row per name.
+
+    Columns named in ``carry`` (such as the row count) are repeated on every row.
+    """
     structs = []
     for n in names:
-        fields = [F.lit(n).alias("column_name")]
+        fields = [F.lit(n).alias("column_name")] + [F.col(c) for c in carry if c in df.columns]
         for fld, dtype in prefix_fields.items():
             src = f"{fld}__{n}"
             fields.append((F.col(src) if src in df.columns else F.lit(None)).cast(dtype).alias(fld))
@@ -54,9 +58,8 @@ def missing_counts(df: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
         aggs.append(F.count_if(cond).alias(f"null_count__{f.name}"))
         names.append(f.name)
     row = df.agg(*aggs)
-    long = unpivot_row(row.withColumn("_keep", F.lit(1)), names, {"null_count": "bigint"})
-    n = row.select("_n")
-    out = long.crossJoin(n).where(F.col("null_count") > 0).select(
+    long = unpivot_row(row, names, {"null_count": "bigint"})
+    out = long.where(F.col("null_count") > 0).select(
         "column_name", "null_count", (F.col("null_count") / F.col("_n")).alias("null_fraction"))
     return out.orderBy(F.col("null_fraction").desc(), F.col("column_name"))
 
@@ -134,7 +137,7 @@ def profile_columns(df: DataFrame, skip_stats: Sequence[str] = ("recorded_at",))
     fields_out = {"n_null": "bigint", "n_distinct": "bigint", "min_num": "double",
                   "max_num": "double", "mean": "double", "stddev": "double",
                   "min_text": "string", "max_text": "string", "mean_length": "double"}
-    long = unpivot_row(row, [f.name for f in fields], fields_out).crossJoin(row.select("_n"))
+    long = unpivot_row(row, [f.name for f in fields], fields_out)
     medians = exact_lower_quantile(df, numeric, 0.5).withColumnRenamed("value", "median")
     out = long.join(F.broadcast(medians), "column_name", "left")
     return out.select("column_name", F.col("_n").cast("bigint").alias("n_rows"), "n_null",
@@ -157,7 +160,7 @@ def approx_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.01,
             f"p50__{c}", F.col(f"_q__{c}")[1]).withColumn(f"p75__{c}", F.col(f"_q__{c}")[2])
     long = unpivot_row(row, list(columns), {"n_null": "bigint", "approx_distinct": "bigint",
                                             "p25": "double", "p50": "double", "p75": "double"})
-    return long.crossJoin(row.select("_n")).select(
+    return long.select(
         "column_name", F.col("_n").cast("bigint").alias("n_rows"), "n_null",
         F.when(F.col("n_null") == F.col("_n"), F.lit(None)).otherwise(F.col("approx_distinct"))
         .cast("bigint").alias("approx_distinct"), "p25", "p50", "p75")
