@@ -193,7 +193,7 @@ def prediction_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
     return forest.unionByName(ridge)
 
 
-def forest_score_reference_refit_job(spark: SparkSession, folder: str) -> DataFrame:
+def forest_score_listing_refit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Listings scored the notebook's way: listing-fitted features, scaling and components."""
     run = forest_on_scores(spark, folder)
     p = run.r.p
