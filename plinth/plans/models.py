@@ -169,7 +169,7 @@ def regression_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_predictions(spark: SparkSession, folder: str) -> tuple[Prepared, DataFrame, DataFrame]:
-    """(prepared, listing predictions, in-sample report) of the command-line job."""
+    """(prepared, listing predictions, in-sample report) of the batch scoring job."""
     p = prepare_full(spark, folder)
     w, b, names = fit_linear(p, "ridge")
     design = p.prep.transform(read_listings(spark, folder), key="listing_id")

@@ -142,7 +142,7 @@ class ForestRun:
 
 
 def forest_on_scores(spark: SparkSession, folder: str) -> ForestRun:
-    """The notebook recipe: split, prepare, scale, 10 components, 110-tree forest."""
+    """Split, prepare, scale, project on 10 components, grow a 110-tree forest on the scores."""
     r = reduced_split(spark, folder)
     train = materialize(with_vector(r.scores(r.p.train, "sale_id", "sale_price")))
     test = materialize(with_vector(r.scores(r.p.test, "sale_id", "sale_price")))
@@ -194,7 +194,7 @@ def prediction_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_score_listing_refit_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings scored the notebook's way: listing-fitted features, scaling and components."""
+    """Listings scored with features, scaling and components refitted on the listings themselves."""
     run = forest_on_scores(spark, folder)
     p = run.r.p
     design = materialize(p.prep.refit_transform(read_listings(spark, folder), key="listing_id"))

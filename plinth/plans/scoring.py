@@ -1,6 +1,6 @@
 """The scoring jobs: fit on the sales, price every listing, deliver the files.
 
-``run_ridge_job`` is the command-line job: it takes the training, listing and
+``run_ridge_job`` is the batch scoring job: it takes the training, listing and
 output paths, fits the preparation and Ridge on the sales only, writes the
 in-sample report, the predictions file and the fitted state (so a stream can
 score listings later without refitting), and replaces any partial output of an
@@ -69,7 +69,7 @@ def load_state(spark: SparkSession, path: str, spec: SaleSpec = DEFAULT_SPEC
     return prep, np.array(meta["coefficients"]), meta["intercept"], meta["features"]
 
 
-# ----- the command-line job ------------------------------------------------------
+# ----- the batch scoring job ------------------------------------------------------
 
 def run_ridge_job(spark: SparkSession, train_path: str, listings_path: str, out_dir: str,
                   single_file: bool = False) -> dict:
@@ -98,7 +98,7 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 
 def ridge_train_and_score_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing predictions of the command-line job (its files go to a scratch folder)."""
+    """Listing predictions of the batch scoring job (its files go to a scratch folder)."""
     out = _scratch(spark, "ridge-job")
     run_ridge_job(spark, os.path.join(folder, "property_sales.parquet"),
                   os.path.join(folder, "property_listings.parquet"), out)

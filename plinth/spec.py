@@ -68,7 +68,7 @@ CATEGORICAL_FEATURES: tuple[str, ...] = (
 NUMERIC_FEATURES: tuple[str, ...] = (
     "zip_code", "residential_units", "total_units", "gross_sqft", "year_built",
 )
-# Columns the model never sees: the original drop list (commercial units, land
+# Columns the model never sees: the modelling drop list (commercial units, land
 # area, easement, sale date) plus identifiers and the load timestamp.
 DROPPED_COLUMNS: tuple[str, ...] = (
     "commercial_units", "land_sqft", "easement", "sale_date",
