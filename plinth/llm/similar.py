@@ -136,9 +136,9 @@ def shared_subsets(table: pa.Table) -> pa.Table:
     same = keys[1:] == keys[:-1]
     keep = np.append(same, False) | np.append(False, same)
     keys, owners = keys[keep], owners[keep]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else keys
+    edges = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)]), len(keys))
     lists = {}
-    for a, b in zip(starts, np.append(starts[1:], len(keys)), strict=True):
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
         members = np.unique(owners[a:b])
         if len(members) > 1:
             lists[xxhash.xxh3_64_intdigest(members.tobytes())] = members
