@@ -42,11 +42,11 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class ColumnEncoder:
-    """Encodes text columns with one tokenizer file; lives as long as its worker."""
+    """Encodes text columns with one tokenizer; lives as long as its worker."""
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: Tokenizer):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.n_ids = max(vocab.values()) + 1
         self.word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -130,4 +130,4 @@ class ColumnEncoder:
 @lru_cache(maxsize=2)
 def column_encoder(path: str) -> ColumnEncoder:
     """The worker's encoder for a tokenizer file, with the pieces it already knows."""
-    return ColumnEncoder(path)
+    return ColumnEncoder(Tokenizer.from_file(path))

@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.llm.fingerprints import fingerprint_with_edits
 from plinth.llm.language import fit_language_model, identify_language
 from plinth.llm.lines import remove_repeated_lines
 from plinth.llm.packing import pack_documents
 from plinth.llm.quality import judge_quality
+from plinth.llm.sentencepiece_files import encode_and_decode
+from plinth.llm.sharding import assign_shards
 from plinth.llm.shared import new_folder
 from plinth.llm.similar import join_similar
 from plinth.llm.token_files import read_token_files, write_token_files
@@ -72,3 +75,20 @@ def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cut repeated passages out of all documents; the texts come back without them."""
     docs = read_documents(spark, folder)
     return remove_repeated_lines(docs).select("doc_id", "n_removed_lines", "text")
+
+
+def sentencepiece_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model, decode them and compare."""
+    return encode_and_decode(read_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into eight shards whose row counts differ by one at most."""
+    return assign_shards(read_documents(spark, folder), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint all documents and edited versions of them."""
+    return fingerprint_with_edits(read_documents(spark, folder))
