@@ -21,7 +21,7 @@ WHITESPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 5 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
