@@ -30,7 +30,7 @@ from plinth.llm.textarrays import (
     MULTIPLIER, WHITESPACE, mix, slices, strings, text_buffer, word_spans)
 
 MIN_WORDS = 40
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 BYTE_VALUES[WHITESPACE] = BYTE_VALUES[0x20]
