@@ -13,14 +13,14 @@ from plinth.llm.jobs import tokenizer_file
 from plinth.llm.language import fit_language_model, identify_language
 from plinth.llm.lines import remove_repeated_lines
 from plinth.llm.packing import pack_documents
-from plinth.llm.quality import judge_quality
+from plinth.llm.quality import keep_good
 from plinth.llm.shared import small_side, stored
 from plinth.llm.similar import join_similar
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return keep_good(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

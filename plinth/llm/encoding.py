@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from plinth.llm.textarrays import WHITESPACE, ragged_take, row_starts, strings, text_buffer
 
 # Pieces whose ids a worker keeps for later rows; more are encoded again when met.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 400_000
 PIECES_PER_CALL = 200
 # One word, perhaps with one punctuation mark: as many tokens end a word as are listed here.
 ONE_WORD = r"^[ \t-\r]+[A-Za-zÀ-ÖØ-öø-ÿ]+$"

@@ -72,48 +72,65 @@ def repeated_words(word_list: Column) -> Column:
     return let(word_list, from_words).cast("long")
 
 
-def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the measures that rules may name; existing columns of those names are replaced.
+def count_text(text: Column) -> Column:
+    """All counts of a text as one struct, so that what uses several computes them once."""
+    text = F.coalesce(text, F.lit(""))
+
+    def counts(w: Column, lines: Column) -> Column:
+        return F.struct(*[c.cast("long").alias(name) for name, c in {
+            "n_words": F.size(w),
+            "word_chars": F.length(F.regexp_replace(text, WHITESPACE, "")),
+            "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": repeated_words(w),
+            "n_stop_words": F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))),
+        }.items()])
 
-    A null text has no words. Ratios of nothing are 0.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(
         F.regexp_replace(x, WHITESPACE, "")) > 0)
-    out = docs.withColumns({"_words": words(text), "_lines": lines})
-    n_words = F.size("_words").cast("long")
-    out = out.withColumns({
-        "n_words": n_words,
-        "word_chars": F.length(F.regexp_replace(text, WHITESPACE, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_words")),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS)))
-        .cast("long"),
-    }).drop("_words", "_lines")
+    return let(words(text), lambda w: let(lines, lambda x: counts(w, x)))
+
 
+def measures(counts: Column) -> dict[str, Column]:
+    """What rules may name, from a text's counts. Ratios of nothing are 0."""
     def ratio(part: str, whole: str) -> Column:
-        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+        return F.when(counts[whole] > 0, counts[part] / counts[whole]).otherwise(0.0)
 
-    return out.withColumns({
+    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+             "n_stop_words")
+    return {name: counts[name] for name in names} | {
         "repeat_ratio": ratio("n_repeat_words", "n_words"),
         "mean_word_chars": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
         "stop_word_ratio": ratio("n_stop_words", "n_words"),
         "dup_line_ratio": ratio("n_dup_lines", "n_lines"),
-    })
+    }
 
 
-def passes(rules: tuple[Rule, ...]) -> Column:
-    """Whether a row's measures keep all ``rules``."""
-    tests = [F.col(r.measure) >= r.low for r in rules if r.low is not None]
-    tests += [F.col(r.measure) <= r.high for r in rules if r.high is not None]
+def passes(counts: Column, rules: tuple[Rule, ...]) -> Column:
+    """Whether a text with these counts keeps all ``rules``."""
+    found = measures(counts)
+    tests = [found[r.measure] >= r.low for r in rules if r.low is not None]
+    tests += [found[r.measure] <= r.high for r in rules if r.high is not None]
     return reduce(Column.__and__, tests, F.lit(True))
 
 
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
+              text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that keep the base rules and all ``rules``."""
+    return docs.where(let(count_text(F.col(text_col)),
+                          lambda c: passes(c, (*BASE_RULES, *rules))))
+
+
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
                   text_col: str = "text") -> DataFrame:
-    """Add all measures, ``base_failed`` (too short, or mostly repetition) and ``kept``."""
-    return measures(docs, text_col).withColumn("base_failed", ~passes(BASE_RULES)).withColumn(
-        "kept", ~F.col("base_failed") & passes(rules))
+    """Add all measures, ``base_failed`` (too short, or mostly repetition) and ``kept``.
+
+    A null text has no words. Existing columns of those names are replaced.
+    """
+    counted = docs.withColumn("__counts", count_text(F.col(text_col)))
+    counts = F.col("__counts")
+    return counted.withColumns(measures(counts) | {
+        "base_failed": ~passes(counts, BASE_RULES),
+        "kept": passes(counts, (*BASE_RULES, *rules))}).drop("__counts")

@@ -21,7 +21,7 @@ WHITESPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,6 +41,7 @@ def slices(batch: pa.RecordBatch, text_col: str,
         end = min(max(end, start + 1), batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # idle workers then hold little
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
