@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 # A decimal number: optional sign, digits with an optional point and fraction
 # (or a point and fraction alone), optional exponent, with ASCII spaces allowed
 # around it. Text such as '2,500', '1.2.3' or 'Infinity' does not match.
-DECIMAL_TEXT_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def is_token(c: Column, tokens: Iterable[str]) -> Column:

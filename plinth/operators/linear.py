@@ -17,9 +17,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest feature count whose d x d matrix is solved on the driver.
-MAX_DENSE_FEATURES = 20_000
-
 
 @dataclass
 class NormalStats:
@@ -38,8 +35,6 @@ class NormalStats:
 def normal_stats(sparse: DataFrame, d: int, label: str, shift: np.ndarray | None = None,
                  fidx: str = "fidx", fval: str = "fval") -> NormalStats:
     """Centred cross products of sparse rows (fidx, fval arrays) and the label."""
-    if d > MAX_DENSE_FEATURES:
-        raise ValueError(f"{d} features exceed the driver-side solver limit {MAX_DENSE_FEATURES}")
     shift = np.zeros(d) if shift is None else np.asarray(shift, dtype=float)
     shift_arr = F.array(*[F.lit(float(s)) for s in shift])
     y = F.col(label).cast("double")
@@ -82,12 +77,23 @@ def ridge(stats: NormalStats, alpha: float) -> tuple[np.ndarray, float]:
     return w, stats.mean_y - stats.mean_x @ w
 
 
-def ols_min_norm(stats: NormalStats, rcond: float = 1e-13) -> tuple[np.ndarray, float]:
-    """Least squares with a free intercept; the smallest |w| among the minimisers."""
-    vals, vecs = np.linalg.eigh(stats.cxx)
-    keep = vals > rcond * max(vals.max(), 0.0)
-    inv = np.where(keep, 1.0 / np.where(keep, vals, 1.0), 0.0)
-    w = vecs @ (inv * (vecs.T @ stats.cxy))
+def ols_min_norm(stats: NormalStats, rcond: float = 1e-11) -> tuple[np.ndarray, float]:
+    """Least squares with a free intercept; the smallest |w| among the minimisers.
+
+    The rank is found with every feature at unit variance. In original units the cut
+    would depend on the number of rows and discard the directions of rare levels.
+    """
+    w = np.zeros(stats.d)
+    scale = np.sqrt(np.clip(np.diag(stats.cxx), 0.0, None))
+    live = scale > 0
+    if live.any():
+        s = scale[live]
+        vals, vecs = np.linalg.eigh(stats.cxx[np.ix_(live, live)] / np.outer(s, s))
+        keep = vals > rcond * vals.max()
+        some = vecs[:, keep] @ ((vecs[:, keep].T @ (stats.cxy[live] / s)) / vals[keep]) / s
+        # Directions that change no prediction, in original units.
+        free, _ = np.linalg.qr(vecs[:, ~keep] / s[:, None])
+        w[live] = some - free @ (free.T @ some)
     return w, stats.mean_y - stats.mean_x @ w
 
 

@@ -242,8 +242,11 @@ def reindex_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_roles_job(spark: SparkSession, folder: str) -> DataFrame:
-    schema = select_features_job(spark, folder).schema
-    rows = column_roles(schema, DEFAULT_SPEC.key, DEFAULT_SPEC.label)
+    s = DEFAULT_SPEC
+    # Filling gaps changes no column, so its statistics are not computed for this.
+    schema = select_features(labelled_sales(spark, folder), s.key, s.label, s.categorical,
+                             s.numeric).schema
+    rows = column_roles(schema, s.key, s.label)
     return spark.createDataFrame(rows, "column_name string, position int, role string")
 
 
