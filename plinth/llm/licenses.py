@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm.exprs import words
+from plinth.llm.quality import STOP_WORDS
 from plinth.llm.shared import small_side, stored
 
 # Customary wording of notices, by SPDX identifier.
@@ -37,6 +38,8 @@ NOTICES = [
             "this software."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+# Words that most texts have; they tell a notice from other lines only as a last resort.
+COMMON = {*STOP_WORDS, *"a an any except file free from into may not this under use work you".split()}
 LICENSE_FILES = r"(?i)^(license|licence|copying|unlicense)([.-].*)?$"
 MIN_COSINE = 0.75
 TERM_EDGE = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
@@ -62,7 +65,7 @@ class Templates:
             self.rows += [(t, i, name, w / norm) for t, w in weights.items()]
             # A line without the notice's anchors has at most the cosine of the other words.
             rest = 1.0
-            for t in sorted(weights, key=lambda t: (-weights[t], -len(t), t)):
+            for t in sorted(weights, key=lambda t: (t in COMMON, -weights[t], -len(t), t)):
                 if rest < 0.999 * min_cosine ** 2:
                     break
                 self.anchors.add(t)
