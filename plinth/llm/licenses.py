@@ -40,6 +40,7 @@ NOTICES = [
 ]
 # Words that most texts have; they tell a notice from other lines only as a last resort.
 COMMON = {*STOP_WORDS, *"a an any except file free from into may not this under use work you".split()}
+COMMON.discard("mit")  # German for "with", but also a licence
 LICENSE_FILES = r"(?i)^(license|licence|copying|unlicense)([.-].*)?$"
 MIN_COSINE = 0.75
 TERM_EDGE = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
