@@ -1,19 +1,21 @@
 """Linear models from one pass of sufficient statistics.
 
-Executors reduce the sparse feature rows to n, the feature sums, the label sums
-and the upper triangle of X'X (pairs of the non-zero entries of each row, with
-partial aggregation before the shuffle, so the shuffle carries at most d^2/2
-entries per task whatever the row count). The driver then holds a d x d matrix,
-whose size depends on the feature count and never on the rows, and solves
-Ridge, least squares and Lasso from it. Dense features are shifted by known
-means before the products are summed, which keeps the centring exact.
+Executors reduce batches of sparse feature rows to the cross products of the
+features that meet in some row, with the label and a constant as two further
+columns. Spark adds these up before and after its shuffle. The driver then holds
+a d x d matrix, whose size depends on the feature count and never on the rows, and
+solves Ridge, least squares and Lasso from it. Dense features are shifted by known
+means, and the label by one of its values, before the products are summed, which
+keeps the centring exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,43 +33,62 @@ class NormalStats:
     def d(self) -> int:
         return len(self.mean_x)
 
+    def of_features(self, keep: list) -> NormalStats:
+        """The statistics of some of the features, by their positions."""
+        return NormalStats(self.n, self.mean_x[keep], self.mean_y,
+                           self.cxx[np.ix_(keep, keep)], self.cxy[keep], self.syy)
+
 
 def normal_stats(sparse: DataFrame, d: int, label: str, shift: np.ndarray | None = None,
                  fidx: str = "fidx", fval: str = "fval") -> NormalStats:
-    """Centred cross products of sparse rows (fidx, fval arrays) and the label."""
+    """Centred cross products of sparse rows (fidx, fval arrays) and the label.
+
+    Only features present on every row may be shifted: an absent entry is taken as
+    zero, which is right only for an unshifted feature.
+    """
     shift = np.zeros(d) if shift is None else np.asarray(shift, dtype=float)
-    shift_arr = F.array(*[F.lit(float(s)) for s in shift])
-    y = F.col(label).cast("double")
-    # Mean label first: the label is shifted by it so its square sums stay small.
-    scal = sparse.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"),
-                      (F.var_pop(y) * F.count(F.lit(1))).alias("syy")).first()
-    n, my, syy = float(scal["n"]), scal["my"], scal["syy"]
-    if n == 0:
+    rows = sparse.select(F.col(fidx).alias("i"), F.col(fval).alias("v"),
+                         F.col(label).cast("double").alias("y"))
+    first = rows.select("y").first()
+    if first is None:
         raise ValueError("no training rows")
-    entries = F.transform(F.arrays_zip(F.col(fidx).alias("i"), F.col(fval).alias("v")),
-                          lambda e: F.struct(e["i"].alias("i"),
-                                             (e["v"] - F.element_at(shift_arr, e["i"] + 1)).alias("v")))
-    base = sparse.select(entries.alias("e"), (y - F.lit(my)).alias("yc"))
-    single = base.select(F.explode("e").alias("a"), "yc").groupBy(F.col("a.i").alias("i")).agg(
-        F.sum("a.v").alias("sv"), F.sum(F.col("a.v") * F.col("yc")).alias("svy"))
-    pairs = (base.select(F.explode("e").alias("a"), "e")
-             .select("a", F.explode(F.filter("e", lambda b: b["i"] >= F.col("a.i"))).alias("b"))
-             .groupBy(F.col("a.i").alias("i"), F.col("b.i").alias("j"))
-             .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("s")))
-    sv = np.zeros(d)
-    svy = np.zeros(d)
-    for r in single.collect():
-        sv[r["i"]], svy[r["i"]] = r["sv"], r["svy"]
-    g = np.zeros((d, d))
-    for r in pairs.collect():
-        g[r["i"], r["j"]] = r["s"]
+    some_y = first["y"]
+    width = d + 2
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes = np.diff(batch.column("i").offsets.to_numpy())
+            index = batch.column("i").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            value = batch.column("v").flatten().to_numpy(zero_copy_only=False) - shift[index]
+            y = batch.column("y").to_numpy(zero_copy_only=False) - some_y
+            starts = np.cumsum(sizes) - sizes
+            cells, sums = [], []
+            for size in np.unique(sizes):
+                here = np.flatnonzero(sizes == size)
+                at = starts[here][:, None] + np.arange(size)
+                ends = np.broadcast_to([d, d + 1], (len(here), 2))
+                i = np.hstack([index[at], ends])
+                v = np.hstack([value[at], y[here][:, None], np.ones((len(here), 1))])
+                a, b = np.triu_indices(size + 2)
+                cells.append((i[:, a] * width + i[:, b]).ravel())
+                sums.append((v[:, a] * v[:, b]).ravel())
+            cell, group = np.unique(np.concatenate(cells), return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cell), pa.array(np.bincount(group, np.concatenate(sums)))], ["cell", "s"])
+
+    total = rows.mapInArrow(products, "cell long, s double").groupBy("cell").agg(
+        F.sum("s").alias("s")).toArrow()
+    g = np.zeros(width * width)
+    g[total["cell"].to_numpy()] = total["s"].to_numpy()
+    g = g.reshape(width, width)
     g = np.triu(g) + np.triu(g, 1).T
-    # Only features present on every row may be shifted: an absent entry is taken
-    # as zero, which is right only for an unshifted feature.
-    mean_u = sv / n
-    cxx = g - n * np.outer(mean_u, mean_u)
-    # The label is centred, so sum(u_i * yc) is already the centred cross product.
-    return NormalStats(n=n, mean_x=mean_u + shift, mean_y=my, cxx=cxx, cxy=svy, syy=syy)
+    n = g[-1, -1]
+    c = g[:-1, :-1] - np.outer(g[:-1, -1], g[:-1, -1]) / n
+    mean = g[:-1, -1] / n
+    return NormalStats(n=n, mean_x=mean[:d] + shift, mean_y=mean[d] + some_y,
+                       cxx=c[:d, :d], cxy=c[:d, d], syy=max(c[d, d], 0.0))
 
 
 def ridge(stats: NormalStats, alpha: float) -> tuple[np.ndarray, float]:
@@ -97,44 +118,74 @@ def ols_min_norm(stats: NormalStats, rcond: float = 1e-11) -> tuple[np.ndarray,
     return w, stats.mean_y - stats.mean_x @ w
 
 
-def lasso(stats: NormalStats, alpha: float, max_sweeps: int = 3_000, tol: float = 1e-10
-          ) -> tuple[np.ndarray, float]:
-    """Minimise (1/2n) sum (y - Xw - b)^2 + alpha |w|_1 by coordinate descent.
+def lasso(stats: NormalStats, alpha: float, tol: float = 1e-6) -> tuple[np.ndarray, float]:
+    """Minimise (1/2n) sum (y - Xw - b)^2 + alpha |w|_1 with b unpenalised.
 
-    Works on the centred statistics (the intercept is then exact), in a scaled
-    coordinate system where every column has unit variance, with a weighted
-    penalty so the problem is unchanged.
+    An active-set solver: the non-zero coefficients and their signs are held, the
+    quadratic problem they leave is solved exactly, and features enter and leave until
+    the optimality conditions hold to ``tol`` of the penalty. Columns have unit
+    variance inside, with a weighted penalty, so the problem is unchanged.
     """
-    n = stats.n
-    q = stats.cxx / n
-    c = stats.cxy / n
-    s = np.sqrt(np.clip(np.diag(q), 0.0, None))
-    live = s > 0
     w = np.zeros(stats.d)
+    s = np.sqrt(np.clip(np.diag(stats.cxx) / stats.n, 0.0, None))
+    live = s > 0
     if live.any():
         sl = s[live]
-        qs = q[np.ix_(live, live)] / np.outer(sl, sl)
-        cs = c[live] / sl
-        pen = alpha / sl
-        u = np.zeros(live.sum())
-        grad = qs @ u - cs                      # gradient of the smooth part
-        for _ in range(max_sweeps):
-            max_delta = 0.0
-            for j in range(len(u)):
-                old = u[j]
-                z = old - grad[j]               # diag(qs) is 1
-                new = np.sign(z) * max(abs(z) - pen[j], 0.0)
-                if new != old:
-                    delta = new - old
-                    grad += qs[:, j] * delta
-                    u[j] = new
-                    max_delta = max(max_delta, abs(delta))
-            if max_delta <= tol * max(1.0, np.abs(u).max()):
-                break
-        w[live] = u / sl
+        q = stats.cxx[np.ix_(live, live)] / stats.n / np.outer(sl, sl)
+        w[live] = _signed_solve(q, stats.cxy[live] / stats.n / sl, alpha / sl, tol) / sl
     return w, stats.mean_y - stats.mean_x @ w
 
 
+def _signed_solve(q: np.ndarray, c: np.ndarray, pen: np.ndarray, tol: float) -> np.ndarray:
+    """Minimise u'qu / 2 - c'u + pen'|u| for a ``q`` with unit diagonal."""
+    # Small penalties leave most features in, so the search starts from all of them.
+    u = np.linalg.solve(q + 1e-6 * np.eye(len(c)), c)
+    sign = np.sign(u)
+    # Rounding in the gradient, which large label values raise above a small penalty.
+    slack = tol * pen + 1e-12 * np.abs(c).max()
+    for _ in range(100 * len(c) + 100):
+        active = np.flatnonzero(sign)
+        if len(active):
+            step, bounded = _step(q[np.ix_(active, active)],
+                                  (c - q @ u - pen * sign)[active], (pen * sign)[active])
+            # The first coefficient that would change its sign stops the step.
+            falling = step * sign[active] < 0
+            reach = np.full(len(active), np.inf)
+            reach[falling] = np.abs(u[active][falling] / step[falling])
+            stop = reach.argmin()
+            if reach[stop] < 1 or not bounded:
+                u[active] += reach[stop] * step
+                u[active[stop]] = sign[active[stop]] = 0.0
+                continue
+            u[active] += step
+        grad = c - q @ u
+        over = np.where(sign == 0, np.abs(grad) - pen - slack, -np.inf)
+        enter = over.argmax()
+        if over[enter] <= 0:
+            if (np.abs(grad - pen * sign)[active] > slack[active]).any():
+                continue            # another step removes what rounding left
+            return u
+        sign[enter] = np.sign(grad[enter])
+    raise ArithmeticError("the Lasso optimality conditions were not reached")
+
+
+def _step(q: np.ndarray, residual: np.ndarray, pull: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The step to the minimum, or along a direction that changes no prediction.
+
+    Dependent columns have such a direction. It is taken towards the smaller penalty
+    and ends only where a coefficient reaches zero.
+    """
+    try:
+        factor = np.linalg.cholesky(q)
+        if np.diag(factor).min() ** 2 > 1e-10:
+            return np.linalg.solve(q, residual), True
+    except np.linalg.LinAlgError:
+        pass
+    flat = np.linalg.eigh(q)[1][:, 0]
+    flat = np.where(np.abs(flat) > 1e-9, flat, 0.0)
+    return (-flat if flat @ pull > 0 else flat), False
+
+
 def lasso_objective(stats: NormalStats, w: np.ndarray, alpha: float) -> float:
     sse = stats.syy - 2 * stats.cxy @ w + w @ stats.cxx @ w
     return sse / (2 * stats.n) + alpha * np.abs(w).sum()
