@@ -63,6 +63,11 @@ def pearson(x: Column, y: Column) -> Column:
     )
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array; one literal, which the optimizer folds, keeps long plans short."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
 def numeric_type(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                               T.FloatType, T.DoubleType, T.DecimalType))

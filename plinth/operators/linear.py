@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.functions.columns import double_array
+
 
 @dataclass
 class NormalStats:
@@ -194,7 +196,7 @@ def lasso_objective(stats: NormalStats, w: np.ndarray, alpha: float) -> float:
 def predict_sparse(sparse: DataFrame, w: np.ndarray, b: float, out: str = "prediction",
                    fidx: str = "fidx", fval: str = "fval") -> DataFrame:
     """Append x.w + b computed inside the JVM; the coefficients ride in the plan."""
-    warr = F.array(*[F.lit(float(x)) for x in w])
+    warr = double_array(w)
     dot = F.aggregate(F.arrays_zip(F.col(fidx).alias("i"), F.col(fval).alias("v")), F.lit(0.0),
                       lambda acc, e: acc + e["v"] * F.element_at(warr, e["i"] + 1))
     return sparse.withColumn(out, dot + F.lit(float(b)))

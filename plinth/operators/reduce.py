@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.functions.columns import double_array
 from plinth.operators.linear import NormalStats
 
 
@@ -80,16 +81,14 @@ def projection_weights(scaling: Scaling, comps: Components) -> tuple[np.ndarray,
 
 def project_sparse(sparse: DataFrame, w: np.ndarray, b: np.ndarray, out: str = "scores",
                    fidx: str = "fidx", fval: str = "fval") -> DataFrame:
-    """Append array<double> of k scores; weights travel as literals in the plan."""
-    zipped = F.arrays_zip(F.col(fidx).alias("i"), F.col(fval).alias("v"))
-
-    def dot_with(weights):
-        arr = F.array(*[F.lit(float(x)) for x in weights])
-        return F.aggregate(zipped, F.lit(0.0),
-                           lambda acc, e: acc + e["v"] * F.element_at(arr, e["i"] + 1))
-
-    scores = [dot_with(w[:, j]) + F.lit(float(b[j])) for j in range(w.shape[1])]
-    return sparse.withColumn(out, F.array(*scores))
+    """Append array<double> of k scores, all summed in one walk over a row's features."""
+    k = w.shape[1]
+    weights = double_array(w.ravel())
+    scores = F.aggregate(
+        F.arrays_zip(F.col(fidx).alias("i"), F.col(fval).alias("v")), double_array(b),
+        lambda sums, e: F.zip_with(sums, F.slice(weights, e["i"] * k + 1, F.lit(k)),
+                                   lambda total, weight: total + e["v"] * weight))
+    return sparse.withColumn(out, scores)
 
 
 def feature_importance(comps: Components) -> np.ndarray:

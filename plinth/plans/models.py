@@ -8,6 +8,7 @@ error report. Linear fits need a single aggregation pass over the training rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class Prepared:
 
     prep: Preparation
     train: DataFrame                 # design frame of the kept training rows
-    test: DataFrame | None = None    # design frame of held-out rows with a label
+    test: DataFrame | None = None    # design frame of all held-out rows
 
     @property
     def features(self) -> list:
@@ -52,6 +53,17 @@ class Prepared:
             s[i] = 0.0 if m is None else m
         return s
 
+    @cached_property
+    def stats(self) -> linear.NormalStats:
+        """Sufficient statistics of the training rows, shared by all models of a job."""
+        return linear.normal_stats(self.sparse(self.train), len(self.features), "sale_price",
+                                   self.shift())
+
+    @property
+    def labelled_test(self) -> DataFrame:
+        """Held-out rows with a usable price."""
+        return self.test.where(F.col("sale_price") != 0)
+
     def sparse(self, design: DataFrame, key: str = "sale_id", label: str | None = "sale_price"
                ) -> DataFrame:
         return sparse_form(self.prep, design, key, label)
@@ -63,32 +75,25 @@ def prepare_full(spark: SparkSession, folder: str, skip_after_match: bool = Fals
     return Prepared(prep, materialize(design))
 
 
-def prepare_split(spark: SparkSession, folder: str, seed: int = SPLIT_SEED,
+def prepare_split(sales: DataFrame, seed: int = SPLIT_SEED,
                   fraction: float = HOLDOUT_FRACTION) -> Prepared:
     """Split sales by key first, fit the preparation on the training part only.
 
-    Held-out rows are prepared with the training state, as new rows would be,
-    and only those with a usable price are kept for scoring.
+    Held-out rows are prepared with the training state, as new rows would be.
     """
-    train_raw, test_raw = split_rows(read_sales(spark, folder), "sale_id", seed, fraction)
+    train_raw, test_raw = split_rows(sales, "sale_id", seed, fraction)
     prep, design = fit_preparation(train_raw, DEFAULT_SPEC)
     test = prep.transform(test_raw, key="sale_id", with_label=True)
-    test = test.where(F.col("sale_price").isNotNull() & (F.col("sale_price") != 0))
     return Prepared(prep, materialize(design), materialize(test))
 
 
 def fit_linear(p: Prepared, kind: str, alpha: float | None = None,
                features: list | None = None) -> tuple[np.ndarray, float, list]:
     """Fit one linear model on the training rows; returns (w, b, feature names)."""
-    names = p.features
-    sparse = p.sparse(p.train)
-    shift = p.shift()
+    names, stats = p.features, p.stats
     if features is not None:
-        keep = [names.index(f) for f in features]
-        sparse = _select_sparse(sparse, keep)
-        shift = shift[keep]
         names = list(features)
-    stats = linear.normal_stats(sparse, len(names), "sale_price", shift)
+        stats = stats.of_features([p.features.index(f) for f in names])
     if kind == "ridge":
         w, b = linear.ridge(stats, RIDGE_ALPHA if alpha is None else alpha)
     elif kind == "ols":
@@ -100,16 +105,6 @@ def fit_linear(p: Prepared, kind: str, alpha: float | None = None,
     return w, b, names
 
 
-def _select_sparse(sparse: DataFrame, keep: list) -> DataFrame:
-    """Restrict sparse rows to the given feature indices, renumbered 0..k-1."""
-    pos = F.create_map(*[x for i, k in enumerate(keep) for x in (F.lit(k), F.lit(i))])
-    kept = F.filter(F.arrays_zip(F.col("fidx").alias("i"), F.col("fval").alias("v")),
-                    lambda e: F.element_at(pos, e["i"]).isNotNull())
-    return sparse.select(*[c for c in sparse.columns if c not in ("fidx", "fval")],
-                         F.transform(kept, lambda e: F.element_at(pos, e["i"])).alias("fidx"),
-                         F.transform(kept, lambda e: e["v"]).alias("fval"))
-
-
 def coefficients_frame(spark: SparkSession, w: np.ndarray, b: float, names: list) -> DataFrame:
     rows = [(n, float(x)) for n, x in zip(names, w)] + [(INTERCEPT, float(b))]
     return spark.createDataFrame(rows, "term string, coefficient double")
@@ -117,10 +112,9 @@ def coefficients_frame(spark: SparkSession, w: np.ndarray, b: float, names: list
 
 def score_linear(p: Prepared, design: DataFrame, w, b, names: list, key: str,
                  label: str | None) -> DataFrame:
-    sparse = p.sparse(design, key, label)
-    if names != p.features:
-        sparse = _select_sparse(sparse, [p.features.index(f) for f in names])
-    return linear.predict_sparse(sparse, w, b)
+    weight = dict(zip(names, w))
+    return linear.predict_sparse(p.sparse(design, key, label),
+                                 [weight.get(f, 0.0) for f in p.features], b)
 
 
 # ----- jobs --------------------------------------------------------------------

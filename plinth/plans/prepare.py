@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plinth.operators.clean import (
     cast_numeric, drop_unlabeled, fill_constant, normalize_missing, select_features,
@@ -261,8 +260,3 @@ def ml_vectors(prep: Preparation, design: DataFrame, out: str = "features") -> D
     # included, by a threshold (x <= t goes left) rather than by category sets.
     assembled = assembler.transform(df)
     return assembled.withColumn(out, F.col(out).alias(out, metadata={}))
-
-
-T_LONG = T.StructType([
-    T.StructField("feature", T.StringType()), T.StructField("value", T.DoubleType()),
-])

@@ -8,6 +8,7 @@ weights from that small d x d state. Forests are then grown on the 10 scores.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,9 @@ from plinth.plans.models import (
     RIDGE_ALPHA, Prepared, coefficients_frame, correlation_frame, fit_linear,
     prediction_frame_metrics, prepare_full, prepare_split, score_linear,
 )
-from plinth.session import materialize
-from plinth.sources.tables import read_listings
+from plinth.session import materialize, scratch_folder
+from plinth.sources.csv_files import write_indexed_predictions
+from plinth.sources.tables import LISTINGS, SALES, read_listings, read_sales, table_path
 
 N_COMPONENTS = 10
 FOREST_TREES = 110
@@ -40,7 +42,6 @@ class Reduced:
     """A prepared split with its scaling and leading components."""
 
     p: Prepared
-    stats: linear.NormalStats
     scaling: Scaling
     comps: Components
 
@@ -50,13 +51,12 @@ class Reduced:
 
 
 def reduce_prepared(p: Prepared, k: int = N_COMPONENTS) -> Reduced:
-    stats = linear.normal_stats(p.sparse(p.train), len(p.features), "sale_price", p.shift())
-    scaling = fit_scaling(stats)
-    return Reduced(p, stats, scaling, fit_components(stats, scaling, k, p.features))
+    scaling = fit_scaling(p.stats)
+    return Reduced(p, scaling, fit_components(p.stats, scaling, k, p.features))
 
 
 def reduced_split(spark: SparkSession, folder: str) -> Reduced:
-    return reduce_prepared(prepare_split(spark, folder))
+    return reduce_prepared(prepare_split(read_sales(spark, folder)))
 
 
 def with_vector(scored: DataFrame, src: str = "scores", out: str = "features") -> DataFrame:
@@ -125,7 +125,7 @@ def feature_selection_retrain_job(spark: SparkSession, folder: str, k: int = 5)
     order = sorted(range(len(imp)), key=lambda i: (-imp[i], r.p.features[i]))
     kept = [r.p.features[i] for i in order[:k]]
     w, b, names = fit_linear(r.p, "ridge", features=kept)
-    scored = score_linear(r.p, r.p.test, w, b, names, "sale_id", "sale_price")
+    scored = score_linear(r.p, r.p.labelled_test, w, b, names, "sale_id", "sale_price")
     m = regression_metrics(scored)
     return m.select(F.array(*[F.lit(f) for f in kept]).alias("kept_features"),
                     F.col("n").alias("n_test"), "r2", "mae", "mse", "rmse")
@@ -141,24 +141,44 @@ class ForestRun:
     test_scores: DataFrame
 
 
-def forest_on_scores(spark: SparkSession, folder: str) -> ForestRun:
+def forest_on_scores(sales: DataFrame) -> ForestRun:
     """Split, prepare, scale, project on 10 components, grow a 110-tree forest on the scores."""
-    r = reduced_split(spark, folder)
+    r = reduce_prepared(prepare_split(sales))
     train = materialize(with_vector(r.scores(r.p.train, "sale_id", "sale_price")))
-    test = materialize(with_vector(r.scores(r.p.test, "sale_id", "sale_price")))
+    test = materialize(with_vector(r.scores(r.p.labelled_test, "sale_id", "sale_price")))
     model = fit_forest(train, "features", "sale_price", trees=FOREST_TREES, seed=FOREST_SEED)
     return ForestRun(r, model, train, test)
 
 
-def forest_listing_predictions(run: ForestRun, spark: SparkSession, folder: str) -> DataFrame:
-    design = run.r.p.prep.transform(read_listings(spark, folder), key="listing_id")
+def forest_listing_predictions(run: ForestRun, listings: DataFrame) -> DataFrame:
+    design = run.r.p.prep.transform(listings, key="listing_id")
     scored = with_vector(run.r.scores(design, "listing_id", None))
     return run.model.transform(scored).select("listing_id", "prediction")
 
 
+def run_forest_job(spark: SparkSession, train_path: str, listings_path: str, out_dir: str) -> dict:
+    """Fit on 80% of the sales, report the errors on the rest, price every listing.
+
+    Writes ``holdout_report`` (JSON), ``predictions`` (Parquet) and ``predictions_csv``
+    (indexed lines) under ``out_dir`` and returns the report. Each is overwritten, so
+    a rerun after a stop replaces partial output.
+    """
+    run = forest_on_scores(spark.read.parquet(train_path))
+    report = forest_holdout_report(run).first().asDict()
+    spark.createDataFrame([report]).write.mode("overwrite").json(
+        os.path.join(out_dir, "holdout_report"))
+    priced = os.path.join(out_dir, "predictions")
+    forest_listing_predictions(run, spark.read.parquet(listings_path)).write.mode(
+        "overwrite").parquet(priced)
+    write_indexed_predictions(spark.read.parquet(priced), os.path.join(out_dir, "predictions_csv"))
+    return report
+
+
 def forest_train_and_score_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = forest_on_scores(spark, folder)
-    return forest_listing_predictions(run, spark, folder)
+    """Listing predictions of the forest job (its files go to a scratch folder)."""
+    out = scratch_folder(spark, "forest-job")
+    run_forest_job(spark, table_path(folder, SALES), table_path(folder, LISTINGS), out)
+    return spark.read.parquet(os.path.join(out, "predictions"))
 
 
 def forest_holdout_report(run: ForestRun) -> DataFrame:
@@ -180,14 +200,14 @@ def _ridge_on_scores(run: ForestRun) -> DataFrame:
 
 
 def holdout_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = forest_on_scores(spark, folder)
+    run = forest_on_scores(read_sales(spark, folder))
     forest = prediction_frame_metrics(run.model.transform(run.test_scores), "forest")
     ridge = prediction_frame_metrics(_ridge_on_scores(run), "ridge")
     return forest.unionByName(ridge)
 
 
 def prediction_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = forest_on_scores(spark, folder)
+    run = forest_on_scores(read_sales(spark, folder))
     forest = correlation_frame(run.model.transform(run.test_scores), "forest")
     ridge = correlation_frame(_ridge_on_scores(run), "ridge")
     return forest.unionByName(ridge)
@@ -195,7 +215,7 @@ def prediction_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_score_listing_refit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Listings scored with features, scaling and components refitted on the listings themselves."""
-    run = forest_on_scores(spark, folder)
+    run = forest_on_scores(read_sales(spark, folder))
     p = run.r.p
     design = materialize(p.prep.refit_transform(read_listings(spark, folder), key="listing_id"))
     sparse = p.sparse(design, "listing_id", None)
@@ -238,18 +258,18 @@ def predict_forest_job(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
     """OLS, Ridge, Lasso, a forest and the area-only Ridge on one holdout, ranked by RMSE."""
     from plinth.plans.prepare import ml_vectors
-    p = prepare_split(spark, folder)
+    p = prepare_split(read_sales(spark, folder))
     parts = []
     for kind in ("ols", "ridge", "lasso"):
         w, b, names = fit_linear(p, kind)
         parts.append(prediction_frame_metrics(
-            score_linear(p, p.test, w, b, names, "sale_id", "sale_price"), kind))
+            score_linear(p, p.labelled_test, w, b, names, "sale_id", "sale_price"), kind))
     w, b, names = fit_linear(p, "ridge", features=["gross_sqft"])
     parts.append(prediction_frame_metrics(
-        score_linear(p, p.test, w, b, names, "sale_id", "sale_price"), "area_only"))
+        score_linear(p, p.labelled_test, w, b, names, "sale_id", "sale_price"), "area_only"))
     model = fit_forest(ml_vectors(p.prep, p.train), "features", "sale_price",
                        trees=FOREST_TREES, seed=FOREST_SEED)
-    parts.append(prediction_frame_metrics(model.transform(ml_vectors(p.prep, p.test)), "forest"))
+    parts.append(prediction_frame_metrics(model.transform(ml_vectors(p.prep, p.labelled_test)), "forest"))
     out = parts[0]
     for x in parts[1:]:
         out = out.unionByName(x)

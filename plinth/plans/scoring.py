@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 
 import numpy as np
 from pyspark.ml.feature import StringIndexerModel
@@ -23,11 +22,11 @@ from plinth.operators.metrics import regression_metrics
 from plinth.plans.joins import Lookup
 from plinth.plans.models import Prepared, fit_linear, prepare_full, ridge_predictions, score_linear
 from plinth.plans.prepare import IDX_SUFFIX, Preparation, fit_preparation, long_form
-from plinth.session import checkpoint_dir, materialize
+from plinth.session import materialize, scratch_folder
 from plinth.sources.csv_files import (
-    BOM, read_lines, write_indexed_predictions, write_predictions_csv,
+    read_lines, write_indexed_predictions, write_predictions_csv,
 )
-from plinth.sources.tables import read_listings
+from plinth.sources.tables import read_listings, read_sales
 from plinth.spec import DEFAULT_SPEC, SaleSpec
 
 
@@ -93,13 +92,9 @@ def run_ridge_job(spark: SparkSession, train_path: str, listings_path: str, out_
     return report.first().asDict()
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def ridge_train_and_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Listing predictions of the batch scoring job (its files go to a scratch folder)."""
-    out = _scratch(spark, "ridge-job")
+    out = scratch_folder(spark, "ridge-job")
     run_ridge_job(spark, os.path.join(folder, "property_sales.parquet"),
                   os.path.join(folder, "property_listings.parquet"), out)
     return spark.read.parquet(os.path.join(out, "predictions"))
@@ -108,7 +103,7 @@ def ridge_train_and_score_job(spark: SparkSession, folder: str) -> DataFrame:
 def write_predictions_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions file read back: (line_number, sale_price)."""
     _, preds, _ = ridge_predictions(spark, folder)
-    path = _scratch(spark, "predictions-csv")
+    path = scratch_folder(spark, "predictions-csv")
     write_predictions_csv(materialize(preds), path)
     lines = read_lines(spark, path)
     data = lines.where(F.col("line_index") > 0)
@@ -116,17 +111,12 @@ def write_predictions_csv_job(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("value").cast("double").alias("sale_price"))
 
 
-def predictions_header(spark: SparkSession, path: str) -> str:
-    first = read_lines(spark, path).where(F.col("line_index") == 0).first()
-    return first["value"] if first else ""
-
-
 def write_indexed_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
     """The forest's indexed predictions file read back: (position, prediction)."""
     from plinth.plans.reduction import forest_on_scores, forest_listing_predictions
-    run = forest_on_scores(spark, folder)
-    preds = materialize(forest_listing_predictions(run, spark, folder))
-    path = _scratch(spark, "indexed-csv")
+    run = forest_on_scores(read_sales(spark, folder))
+    preds = materialize(forest_listing_predictions(run, read_listings(spark, folder)))
+    path = scratch_folder(spark, "indexed-csv")
     write_indexed_predictions(preds, path)
     data = read_lines(spark, path).where(F.col("line_index") > 0)
     parts = F.split(F.col("value"), ",")
@@ -187,9 +177,8 @@ def missing_report_prepared_job(spark: SparkSession, folder: str) -> DataFrame:
 def select_by_correlation_job(spark: SparkSession, folder: str, k: int = 10,
                               min_abs: float | None = None) -> DataFrame:
     """Features ranked by |Pearson correlation| with price over all kept rows."""
-    from plinth.operators import linear
     p = prepare_full(spark, folder)
-    stats = linear.normal_stats(p.sparse(p.train), len(p.features), "sale_price", p.shift())
+    stats = p.stats
     var = np.diag(stats.cxx)
     rows = []
     for i, f in enumerate(p.features):
@@ -203,7 +192,3 @@ def select_by_correlation_job(spark: SparkSession, folder: str, k: int = 10,
         rows = rows[:k]
     return spark.createDataFrame([(f, c, i) for i, (f, c) in enumerate(rows, start=1)],
                                  "feature string, correlation double, rank int")
-
-
-def bom_of(text: str) -> bool:
-    return text.startswith(BOM)

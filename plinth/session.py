@@ -7,7 +7,9 @@ lost executor never takes materialised state with it.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,12 +62,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder's path under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give ``df`` at least one partition per core before CPU-heavy per-row work.
 
     Large inputs already have many partitions and pass unchanged; small ones
     (a single file, or a stage that adaptive execution coalesced) are spread
-    round-robin so tree growing and attribution use the whole cluster.
+    round-robin so attribution uses the whole cluster.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
