@@ -7,8 +7,10 @@ a single codegen stage and pushes the filters down where it can.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,34 +54,25 @@ def validate_numeric_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     A value passes when it is null or reads as a decimal number. The aggregate is
     partial per partition before its shuffle, so a hot value costs one row per task.
     """
-    parts = [
-        df.where(~is_decimal_text(F.col(c)))
-        .groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(c).alias("column_name"), "value", "n_rows")
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                       for c in columns])
+    return df.select(F.inline(values)).where(~is_decimal_text(F.col("value"))).groupBy(
+        "column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def holds_unreadable_number(columns: Sequence[str], tokens: Sequence[str] = ()) -> Column:
+    """True for a row with text that is neither a number, null nor one of ``tokens``."""
+    return reduce(or_, [~is_decimal_text(nullify_tokens(F.col(c), tokens)) for c in columns])
 
 
-def quarantine(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def quarantine(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = ()) -> DataFrame:
     """Rows with at least one failing numeric text value, unchanged."""
-    bad = None
-    for c in columns:
-        cond = ~is_decimal_text(F.col(c))
-        bad = cond if bad is None else (bad | cond)
-    return df.where(bad)
+    return df.where(holds_unreadable_number(columns, tokens))
 
 
-def passing_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def passing_rows(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = ()) -> DataFrame:
     """The complement of :func:`quarantine`."""
-    ok = None
-    for c in columns:
-        cond = is_decimal_text(F.col(c))
-        ok = cond if ok is None else (ok & cond)
-    return df.where(ok)
+    return df.where(~holds_unreadable_number(columns, tokens))
 
 
 def cast_numeric(df: DataFrame, columns: Sequence[str], strict: bool = True) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.operators.profile import stack_columns
+
 # Relative margin by which the spread of level means must exceed the feature's
 # own spread; it keeps summation order from deciding exact ties.
 GATE_MARGIN = 1e-12
@@ -20,12 +22,9 @@ GATE_MARGIN = 1e-12
 
 def level_stats(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """(category_column, level, n_rows, mean_<x> per numeric x) over non-null levels."""
-    stacked = None
-    for c in categorical:
-        part = df.where(F.col(c).isNotNull()).select(
-            F.lit(c).alias("category_column"), F.col(c).cast("string").alias("level"),
-            *[F.col(x).cast("double").alias(x) for x in numeric])
-        stacked = part if stacked is None else stacked.unionByName(part)
+    stacked = stack_columns(df, categorical, "level", extra=[
+        F.col(x).cast("double").alias(x) for x in numeric]).where(
+            "level IS NOT NULL").withColumnRenamed("column_name", "category_column")
     return stacked.groupBy("category_column", "level").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.avg(x).alias(f"mean_{x}") for x in numeric])

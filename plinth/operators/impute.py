@@ -27,15 +27,12 @@ def column_modes(df: DataFrame, columns: Sequence[str], fail_if_empty: bool = Tr
     if not columns:
         return {}
     types = {f.name: f.dataType for f in df.schema.fields}
-    stacked = None
-    for c in columns:
-        is_num = numeric_type(types[c])
-        part = df.where(F.col(c).isNotNull()).select(
-            F.lit(c).alias("column_name"),
-            (F.col(c).cast("double") if is_num else F.lit(None).cast("double")).alias("num"),
-            (F.lit(None).cast("string") if is_num else F.col(c).cast("string")).alias("txt"),
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
+    cells = F.array(*[F.struct(
+        F.lit(c).alias("column_name"),
+        (F.col(c) if numeric_type(types[c]) else F.lit(None)).cast("double").alias("num"),
+        (F.lit(None) if numeric_type(types[c]) else F.col(c)).cast("string").alias("txt"))
+        for c in columns])
+    stacked = df.select(F.inline(cells)).where("num IS NOT NULL OR txt IS NOT NULL")
     counts = stacked.groupBy("column_name", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("column_name").agg(
         F.min(F.struct((-F.col("n")).alias("neg_n"), "num", "txt")).alias("best"))

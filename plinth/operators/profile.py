@@ -15,19 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.functions.columns import integral_type, numeric_type, pearson
+from plinth.session import materialize
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], value: str = "level",
                   extra: Sequence[str] = (), as_string: bool = True) -> DataFrame:
-    """Unpivot ``columns`` into (column_name, value, *extra) rows."""
-    parts = []
-    for c in columns:
-        v = F.col(c).cast("string") if as_string else F.col(c).cast("double")
-        parts.append(df.select(F.lit(c).alias("column_name"), v.alias(value), *extra))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Unpivot ``columns`` into (column_name, value, *extra) rows, in one scan."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.col(c).cast("string" if as_string else "double").alias(value))
+                      for c in columns])
+    kept = [F.col(c) if isinstance(c, str) else c for c in extra]
+    stacked = df.select(*kept, F.inline(cells))
+    return stacked.select("column_name", value, *stacked.columns[:len(kept)])
 
 
 def unpivot_row(df: DataFrame, names: Sequence[str], prefix_fields: dict,
@@ -90,17 +89,21 @@ def placeholder_census(df: DataFrame, tokens: Sequence[str], exclude: Sequence[s
 
 
 def exact_lower_quantile(df: DataFrame, columns: Sequence[str], q: float) -> DataFrame:
+    """(column_name, value): the smallest v with at least q of the known values <= v."""
+    vals = stack_columns(df, columns, "v", as_string=False).where(F.col("v").isNotNull())
+    return quantile_of_counts(
+        vals.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")), q)
+
+
+def quantile_of_counts(counts: DataFrame, q: float) -> DataFrame:
     """(column_name, value): the smallest v with at least q of the known values <= v.
 
-    Distinct values are counted per column, range-partitioned by (column, value)
+    ``counts`` has the number of rows ``c`` of each column's value ``v``; it is range-partitioned by (column, value)
     and given running counts inside each partition; per-partition totals (a row
     per partition and column) turn those into global running counts. No step
     holds more than one range partition's distinct values.
     """
-    vals = stack_columns(df, columns, "v", as_string=False).where(F.col("v").isNotNull())
-    counts = vals.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
     ranged = counts.repartitionByRange("column_name", "v").withColumn("_part", F.spark_partition_id())
-    from plinth.session import materialize
     ranged = materialize(ranged)
     totals = ranged.groupBy("_part", "column_name").agg(F.sum("c").alias("_pc"))
     w_off = Window.partitionBy("column_name").orderBy("_part").rowsBetween(
@@ -117,15 +120,18 @@ def exact_lower_quantile(df: DataFrame, columns: Sequence[str], q: float) -> Dat
 
 
 def profile_columns(df: DataFrame, skip_stats: Sequence[str] = ("recorded_at",)) -> DataFrame:
-    """Counts, distinct values, range, mean, deviation, exact median, text lengths."""
+    """Counts, distinct values, range, mean, deviation, exact median, text lengths.
+
+    The rows of each (column, value) are counted once; distinct counts and medians
+    both come from these counts.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_n")]
     numeric = [f.name for f in fields if numeric_type(f.dataType) and f.name not in skip_stats]
     text = [f.name for f in fields if isinstance(f.dataType, T.StringType) and f.name not in skip_stats]
     for f in fields:
         c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"n_null__{f.name}"),
-                 F.count_distinct(c).alias(f"n_distinct__{f.name}")]
+        aggs.append(F.count_if(c.isNull()).alias(f"n_null__{f.name}"))
         if f.name in numeric:
             d = c.cast("double")
             aggs += [F.min(d).alias(f"min_num__{f.name}"), F.max(d).alias(f"max_num__{f.name}"),
@@ -134,12 +140,20 @@ def profile_columns(df: DataFrame, skip_stats: Sequence[str] = ("recorded_at",))
             aggs += [F.min(c).alias(f"min_text__{f.name}"), F.max(c).alias(f"max_text__{f.name}"),
                      F.avg(F.char_length(c)).alias(f"mean_length__{f.name}")]
     row = df.agg(*aggs)
-    fields_out = {"n_null": "bigint", "n_distinct": "bigint", "min_num": "double",
+    fields_out = {"n_null": "bigint", "min_num": "double",
                   "max_num": "double", "mean": "double", "stddev": "double",
                   "min_text": "string", "max_text": "string", "mean_length": "double"}
     long = unpivot_row(row, [f.name for f in fields], fields_out)
-    medians = exact_lower_quantile(df, numeric, 0.5).withColumnRenamed("value", "median")
-    out = long.join(F.broadcast(medians), "column_name", "left")
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("text"),
+                               (F.col(f.name) if f.name in numeric else F.lit(None)).cast("double").alias("v"))
+                      for f in fields])
+    counts = materialize(df.select(F.inline(cells)).where("text IS NOT NULL").groupBy(
+        "column_name", "text", "v").agg(F.count(F.lit(1)).alias("c")))
+    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    medians = quantile_of_counts(counts.where("v IS NOT NULL").select("column_name", "v", "c"),
+                                 0.5).withColumnRenamed("value", "median")
+    out = long.join(F.broadcast(distinct), "column_name", "left").join(
+        F.broadcast(medians), "column_name", "left").fillna(0, "n_distinct")
     return out.select("column_name", F.col("_n").cast("bigint").alias("n_rows"), "n_null",
                       "n_distinct", "min_num", "max_num", "mean", "stddev", "median",
                       "min_text", "max_text", "mean_length")

@@ -7,6 +7,8 @@ in plain SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from plinth.operators.impute import (
 from plinth.plans.joins import Lookup, lookup_join
 from plinth.operators.split import holdout_assignments
 from plinth.plans.prepare import clean, fill_clean, fit_fills, labelled
+from plinth.session import scratch_folder
 from plinth.sources.tables import read_sales
-from plinth.spec import DEFAULT_SPEC, VALIDATED_TEXT_COLUMNS
+from plinth.spec import DEFAULT_SPEC, PLACEHOLDER_TOKENS, VALIDATED_TEXT_COLUMNS
 
 PRICE_LO = 100.0
 PRICE_HI = 5e9
@@ -194,14 +197,19 @@ def cast_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_numeric_text_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Failing numeric text per column and value, with row counts."""
+    """Failing numeric text per column and value, with row counts.
+
+    The failing rows themselves, as delivered, go to a scratch folder.
+    """
+    write_quarantine(read_sales(spark, folder), VALIDATED_TEXT_COLUMNS,
+                     scratch_folder(spark, "quarantine"))
     norm = normalize_missing_job(spark, folder)
     return validate_numeric_text(norm, VALIDATED_TEXT_COLUMNS)
 
 
-def quarantined_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised sale rows holding numeric text that does not parse, unchanged."""
-    return quarantine(normalize_missing_job(spark, folder), VALIDATED_TEXT_COLUMNS)
+def write_quarantine(raw: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Write the raw rows whose numeric text can't be read, unchanged and with repeats."""
+    quarantine(raw, columns, PLACEHOLDER_TOKENS).write.mode("overwrite").parquet(path)
 
 
 def drop_unlabeled_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,17 +17,21 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.operators.clean import passing_rows
 from plinth.operators.impute import CascadeState
 from plinth.operators.metrics import regression_metrics
+from plinth.plans.cleaning import write_quarantine
 from plinth.plans.joins import Lookup
 from plinth.plans.models import Prepared, fit_linear, prepare_full, ridge_predictions, score_linear
 from plinth.plans.prepare import IDX_SUFFIX, Preparation, fit_preparation, long_form
 from plinth.session import materialize, scratch_folder
 from plinth.sources.csv_files import (
-    read_lines, write_indexed_predictions, write_predictions_csv,
+    read_lines, read_records_csv, write_indexed_predictions, write_predictions_csv,
 )
 from plinth.sources.tables import read_listings, read_sales
-from plinth.spec import DEFAULT_SPEC, SaleSpec
+from plinth.spec import (
+    DEFAULT_SPEC, LISTINGS_SCHEMA, NUMERIC_TEXT_COLUMNS, PLACEHOLDER_TOKENS, SALES_SCHEMA, SaleSpec,
+)
 
 
 # ----- fitted state on disk ---------------------------------------------------
@@ -72,17 +76,39 @@ def load_state(spark: SparkSession, path: str, spec: SaleSpec = DEFAULT_SPEC
 
 def run_ridge_job(spark: SparkSession, train_path: str, listings_path: str, out_dir: str,
                   single_file: bool = False) -> dict:
-    """Fit on the sales at ``train_path``, price the listings, write everything to out_dir.
+    """Fit on the Parquet sales at ``train_path``, price the listings, write all to out_dir."""
+    return price_listings(spark.read.parquet(train_path), spark.read.parquet(listings_path),
+                          out_dir, single_file)
+
+
+def run_ridge_csv_job(spark: SparkSession, train_path: str, listings_path: str, out_dir: str,
+                      single_file: bool = False) -> dict:
+    """The same on CSV exports, setting bad records aside instead of stopping at them.
+
+    Lines that can't be read go to ``rejected_sales`` and ``rejected_listings`` with their
+    file and line number, sales with an unreadable area or price to ``quarantine``.
+    """
+    sales, bad_sales = read_records_csv(spark, train_path, SALES_SCHEMA)
+    listings, bad_listings = read_records_csv(spark, listings_path, LISTINGS_SCHEMA)
+    bad_sales.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_sales"))
+    bad_listings.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_listings"))
+    write_quarantine(sales, NUMERIC_TEXT_COLUMNS, os.path.join(out_dir, "quarantine"))
+    return price_listings(passing_rows(sales, NUMERIC_TEXT_COLUMNS, PLACEHOLDER_TOKENS), listings,
+                          out_dir, single_file)
+
+
+def price_listings(sales: DataFrame, listings: DataFrame, out_dir: str,
+                   single_file: bool = False) -> dict:
+    """Fit on the raw sales, price the raw listings and write every output to out_dir.
 
     Every output is written in overwrite mode, so a rerun after a stop replaces
     partial output instead of appending to it.
     """
-    sales = spark.read.parquet(train_path)
     prep, design = fit_preparation(sales, DEFAULT_SPEC)
     p = Prepared(prep, materialize(design))
     w, b, names = fit_linear(p, "ridge")
-    listings = prep.transform(spark.read.parquet(listings_path), key="listing_id")
-    preds = materialize(score_linear(p, listings, w, b, names, "listing_id", None)
+    prepared = prep.transform(listings, key="listing_id")
+    preds = materialize(score_linear(p, prepared, w, b, names, "listing_id", None)
                         .select("listing_id", "prediction"))
     report = regression_metrics(score_linear(p, p.train, w, b, names, "sale_id", "sale_price"))
     report.write.mode("overwrite").json(os.path.join(out_dir, "in_sample_report"))

@@ -9,7 +9,7 @@ header, so concatenating the parts in name order gives the single file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,12 @@ def read_records_csv(spark: SparkSession, paths, schema: T.StructType
     trailing spaces are kept, and a byte-order mark at the start of a file is
     skipped. A record with the wrong field count or a value that does not parse
     as its column's type is left out of ``rows`` and reported in ``rejected`` as
-    (file, record_number, line), record_number counting data records from 1.
+    (file, line_number, reason, line). line_number is the line on which the record starts,
+    the header being line 1 and breaks inside quotes counted; files may hold no blank lines
+    between records. reason is 'field_count' or 'bad_value'.
+
+    Breaks inside quotes make a file the work of one task, so large exports should come
+    as many files.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     raw = (spark.read.schema(with_corrupt)
@@ -44,19 +49,24 @@ def read_records_csv(spark: SparkSession, paths, schema: T.StructType
            .csv(paths)
            .withColumn("_file", F.input_file_name())
            .withColumn("_mid", F.monotonically_increasing_id()))
+    texts = [F.col(f.name) for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    written = F.coalesce(F.col(_CORRUPT), F.concat_ws("", *texts))
+    raw = raw.withColumn("_lines", F.length(written) - F.length(F.replace(
+        written, F.lit("\n"), F.lit(""))) + 1)
     # Spark refuses queries that only touch the corrupt-record column of a raw
     # file scan; parse once into the checkpoint folder and split from there.
     raw = materialize(raw)
     good = raw.where(F.col(_CORRUPT).isNull()).select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
-    numbered = reindex(raw.select("_file", "_mid", _CORRUPT), ["_file", "_mid"], keep=[_CORRUPT],
-                       name="_pos")
-    first = numbered.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    bad = numbered.where(F.col(_CORRUPT).isNotNull()).join(first, "_file").select(
-        F.col("_file").alias("file"),
-        (F.col("_pos") - F.col("_first") + 1).alias("record_number"),
-        F.col(_CORRUPT).alias("line"))
+    before = Window.partitionBy("_file").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    line = F.col(_CORRUPT)
+    commas = F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*+"', ""), "[^,]+", ""))
+    bad = raw.select("_file", "_mid", "_lines", _CORRUPT).withColumn(
+        "_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).where(line.isNotNull()).select(
+        F.col("_file").alias("file"), (F.col("_before") + 2).alias("line_number"),
+        F.when(commas + 1 == len(schema.fields), "bad_value").otherwise("field_count").alias("reason"),
+        line.alias("line"))
     return good, bad
 
 

@@ -37,7 +37,9 @@ def test_reader_keeps_text_and_rejects_bad_lines(spark):
     assert got[6] == (None, 8)
     assert got[7] == (" -  ", 9)
     assert set(got) == {1, 2, 3, 4, 5, 6, 7}
-    assert bad.count() == 2
+    # The quoted line break on line 3 moves the later records down by one line.
+    assert {(r["line_number"], r["reason"], r["line"]) for r in bad.collect()} == {
+        (10, "field_count", "8,short"), (11, "bad_value", "9,x,notanumber")}
 
 
 def test_predictions_file_round_trips(spark):

@@ -57,6 +57,31 @@ def test_lasso_objective_is_minimal(prepared):
         assert linear.lasso_objective(stats, probe, 1.0) >= best * (1 - 1e-9)
 
 
+@pytest.mark.parametrize("alpha", [1.0, 1e4, 1e15])
+def test_lasso_meets_its_optimality_conditions(prepared, dense, alpha):
+    x, y = dense
+    w, b = linear.lasso(_stats(prepared), alpha)
+    pull = (x - x.mean(0)).T @ (y - x @ w - b) / len(y)
+    on = w != 0
+    assert np.allclose(pull[on], alpha * np.sign(w[on]), rtol=1e-3)
+    assert np.all(np.abs(pull[~on]) <= alpha * (1 + 1e-3))
+
+
+def test_statistics_match_numpy(spark):
+    rows = [([0, 2], [3.0, 1.0], 5.0), ([0], [4.0], 7.0), ([0, 1, 2], [5.0, 1.0, 1.0], 0.0),
+            ([0, 1], [9.0, 1.0], 1.0)]
+    df = spark.createDataFrame(rows, "fidx array<int>, fval array<double>, y double").repartition(3)
+    s = linear.normal_stats(df, 3, "y", np.array([5.0, 0.0, 0.0]))
+    x = np.array([[3, 0, 1], [4, 0, 0], [5, 1, 1], [9, 1, 0]], dtype=float)
+    y = np.array([5.0, 7.0, 0.0, 1.0])
+    xc, yc = x - x.mean(0), y - y.mean()
+    assert s.n == 4 and np.allclose(s.mean_x, x.mean(0)) and np.isclose(s.mean_y, y.mean())
+    assert np.allclose(s.cxx, xc.T @ xc) and np.allclose(s.cxy, xc.T @ yc)
+    assert np.isclose(s.syy, yc @ yc)
+    part = s.of_features([2, 0])
+    assert np.allclose(part.cxx, xc[:, [2, 0]].T @ xc[:, [2, 0]])
+
+
 def _tiny(spark):
     return spark.createDataFrame([(1, [0], [1.0], 2.0), (2, [0], [2.0], 4.0), (3, [0], [3.0], 6.0)],
                                  "k long, fidx array<int>, fval array<double>, y double")
