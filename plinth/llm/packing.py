@@ -22,6 +22,8 @@ from plinth.llm.ranks import rank_in_groups
 from plinth.llm.shared import stored
 from plinth.llm.textarrays import slices
 
+# Text encoded at once; smaller runs keep a worker's arrays small.
+SLICE_BYTES = 1 << 20
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -31,7 +33,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = column_encoder(tokenizer_path)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 ids, offsets = encoder.encode_closed(rows.column("text"), end_id)
                 tokens = np.diff(offsets)
                 pieces = -(-tokens // max_length)
