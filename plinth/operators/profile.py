@@ -8,9 +8,9 @@ level holding a third of the rows costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,12 +96,18 @@ def exact_lower_quantile(df: DataFrame, columns: Sequence[str], q: float) -> Dat
 
 
 def quantile_of_counts(counts: DataFrame, q: float) -> DataFrame:
-    """(column_name, value): the smallest v with at least q of the known values <= v.
+    """(column_name, value): the smallest v with at least q of the known values <= v."""
+    return value_at_rank(counts, lambda n: F.lit(q) * n)
+
+
+def value_at_rank(counts: DataFrame, rank: Callable[[Column], Column]) -> DataFrame:
+    """(column_name, value): the smallest v with at least ``rank(n)`` of the n values <= v.
 
     ``counts`` has the number of rows ``c`` of each column's value ``v``; it is range-partitioned by (column, value)
     and given running counts inside each partition; per-partition totals (a row
     per partition and column) turn those into global running counts. No step
-    holds more than one range partition's distinct values.
+    holds more than one range partition's distinct values. A column with fewer than
+    ``rank(n)`` values gets no row.
     """
     ranged = counts.repartitionByRange("column_name", "v").withColumn("_part", F.spark_partition_id())
     ranged = materialize(ranged)
@@ -115,7 +121,7 @@ def quantile_of_counts(counts: DataFrame, q: float) -> DataFrame:
         Window.unboundedPreceding, 0)
     running = ranged.withColumn("_cum", F.sum("c").over(w_in)).join(
         F.broadcast(offsets), ["_part", "column_name"])
-    hit = running.where(F.col("_off") + F.col("_cum") >= F.lit(q) * F.col("_n"))
+    hit = running.where(F.col("_off") + F.col("_cum") >= rank(F.col("_n")))
     return hit.groupBy("column_name").agg(F.min("v").alias("value"))
 
 
