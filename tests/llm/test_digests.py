@@ -107,6 +107,13 @@ def test_licenses_come_from_notices_or_the_nearest_directory(spark):
     assert scan_licenses(table.limit(0)).count() == 0
 
 
+def test_the_apache_header_on_one_line_is_a_notice(spark):
+    header = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use '
+              "this file except in compliance with the License.")
+    files = spark.createDataFrame([("a.py", header)], "path string, text string")
+    assert scan_licenses(files).first().license == "Apache-2.0"
+
+
 def test_every_license_line_is_found(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     notice = r"(?m)^(Licensed under|Released under the MIT|This work is licensed under)"
