@@ -93,14 +93,16 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, centroids:
     ``margin`` times what 99% of the training texts reach.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull())
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+        F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    # Copies count once, as in the sample.
+    sizes = {r.lang: r["count"] for r in rows.select("lang", F.xxhash64("text").alias("hash"))
+             .distinct().groupBy("lang").count().collect()}
     if not sizes:
         raise ValueError("no labelled text to learn from")
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, per_language / n))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.where((chance < share[F.col("lang")]) & F.col("text").rlike(LETTER)).distinct()
+    sample = rows.where(chance < share[F.col("lang")]).distinct()
     table = sample.toPandas().sort_values(["lang", "text"])
     if table.empty:
         raise ValueError("no labelled text to learn from")

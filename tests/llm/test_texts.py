@@ -72,6 +72,19 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right[0] > 0.98 and right[1] > 0.98
 
 
+def test_copies_of_one_text_do_not_crowd_out_its_language(spark):
+    # Made-up texts: one language has 15 of them, one of which stands there 20,000 times.
+    docs = spark.range(20_000).select(
+        F.explode(F.array(F.struct(F.lit("xx").alias("lang"), F.lit("copied words").alias("text")),
+                          F.struct(F.lit("yy").alias("lang"), F.concat(
+                              F.lit("other text "), F.col("id") % 15).alias("text")))).alias("d"),
+        "id").select("d.*", "id")
+    few = spark.range(14).select(F.lit("xx").alias("lang"), F.concat(
+        F.lit("wenige Worte "), F.col("id")).alias("text"), "id")
+    model = fit_language_model(docs.union(few), per_language=20)
+    assert set(model.languages) == {"xx", "yy"} and len(model.languages) == 8
+
+
 def test_language_of_odd_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     model = fit_language_model(docs)
