@@ -1,15 +1,15 @@
 """Removal of passages that repeat across or within documents.
 
-A text is cut into lines, and a long line after the end of each sentence. Every run of
-at least ``min_words`` words that also stands earlier in the corpus is deleted. "Earlier"
-means in a document with a smaller id, or further up in the same one, so the first copy
-stays whole.
-
-Runs are found by winnowing. A gram is the shortest run of lines from a given line that
-has ``min_words`` words. From each window of grams, the one with the smallest hash is
-selected; equal runs have equal windows, so they share a selected gram. Only documents
-with a selected gram that occurs twice can hold a repeat, and only their grams, taken
-forwards and backwards from every line, are compared to extend the matches both ways.
+Every run of at least ``min_words`` words that also stands earlier in the corpus is
+deleted, wherever in a line it starts or ends. "Earlier" means in a document with a
+smaller id, or in an earlier line or sentence of the same one; what a single sentence says
+over and over stays.
+
+Repeats are found by winnowing. Each run of exactly ``min_words`` words is filed under its
+mark, the smallest hash of the shorter grams inside it; equal runs have equal marks.
+Neighbouring runs with one mark form a stretch. Only stretches whose mark occurs twice can
+hold a repeat. A stretch that stands earlier as a whole is a repeat; where a mark has
+different stretches, as at the ends of a copied passage, their single runs are compared.
 """
 
 from __future__ import annotations
@@ -21,41 +21,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.llm.shared import small_side, stored
-from plinth.llm.textarrays import (
-    MULTIPLIER, WHITESPACE, mix, slices, strings, text_buffer, word_spans)
+from plinth.llm.textarrays import MULTIPLIER, mix, slices, strings, text_buffer, word_spans
 
 MIN_WORDS = 40
 SLICE_BYTES = 1 << 20
 SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-BYTE_VALUES[WHITESPACE] = BYTE_VALUES[0x20]
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-class Lines(NamedTuple):
-    starts: np.ndarray   # first byte of each line's first word
-    ends: np.ndarray     # end of its last word
-    words: np.ndarray    # words before each line, and in all
-    bounds: np.ndarray   # row i has the lines bounds[i] to bounds[i + 1]
-
-
-def find_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
-    """Cut rows after line breaks and sentence ends; lines without a word don't count."""
-    starts, ends = word_spans(data, offsets)
-    first = np.ones(len(starts), bool)
-    breaks_before = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
-    first[1:] = (breaks_before[1:] != breaks_before[:-1]) | SENTENCE_END[data[ends[:-1] - 1]]
-    rows = np.searchsorted(starts, offsets)
-    first[rows[:-1][rows[:-1] < rows[1:]]] = True
-    at = np.flatnonzero(first)
-    return Lines(starts[at], ends[np.append(at[1:], len(starts)) - 1] if len(at) else ends,
-                 np.append(at, len(starts)), np.searchsorted(at, rows))
+def line_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per word a number that grows after line breaks and sentence ends."""
+    breaks = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
+    return np.cumsum(np.append(False, (breaks[1:] != breaks[:-1]) | SENTENCE_END[data[ends[:-1] - 1]]))
 
 
 @lru_cache(maxsize=2)
@@ -66,51 +49,47 @@ def powers(base: int, count: int) -> np.ndarray:
 
 
 class RunHashes:
-    """Hashes of any runs of lines, from one running sum over the bytes."""
+    """Hashes of any runs of words, from one running sum over the words."""
 
-    def __init__(self, data: np.ndarray, lines: Lines):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         size = 1 << max(len(data), 1).bit_length()
-        sums = np.cumsum(BYTE_VALUES[data] * powers(int(MULTIPLIER), size)[:len(data)],
-                         dtype=np.uint64)
-        self.before = np.where(lines.starts > 0, sums[lines.starts - 1], np.uint64(0))
-        self.until = sums[lines.ends - 1]
-        self.shift = powers(int(INVERSE), size)[lines.starts]
-
-    def __call__(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return mix((self.until[last] - self.before[first]) * self.shift[first])
-
-
-def runs_from(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per line: the last line of the shortest run from it with ``min_words`` words, and
-    whether its row has one."""
-    row_end = np.repeat(lines.bounds[1:], np.diff(lines.bounds))
-    last = np.searchsorted(lines.words[1:], lines.words[:-1] + min_words)
-    return last, last < row_end
-
-
-def runs_to(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """As ``runs_from``, for the shortest run that ends with each line."""
-    row_start = np.repeat(lines.bounds[:-1], np.diff(lines.bounds))
-    first = np.searchsorted(lines.words[:-1], lines.words[1:] - min_words, side="right") - 1
-    return first, first >= row_start
-
-
-def select_marks(lines: Lines, hashes: RunHashes, min_words: int) -> np.ndarray:
-    """Per line the smallest hash of a gram inside the shortest run of ``min_words`` words
-    from it. Grams have 40% of ``min_words``. ``NONE`` where the row has no such run."""
-    run_last, has_run = runs_from(lines, min_words)
-    gram_last, has_gram = runs_from(lines, max(1, 2 * min_words // 5))
-    n = len(run_last)
-    at = np.arange(n)
-    grams = np.full(n + 1, NONE)
-    grams[:n][has_gram] = hashes(at[has_gram], gram_last[has_gram])
-    # The last gram that ends inside the run; grams end in order.
-    ends = np.searchsorted(gram_last, run_last, side="right")
-    marks = np.full(n, NONE)
-    if has_run.any():
-        pairs = np.stack([at, ends], 1)[has_run].ravel()
-        marks[has_run] = np.minimum.reduceat(grams, pairs)[::2]
-    return marks
+        up, self.shift = powers(int(MULTIPLIER), size), powers(int(INVERSE), size)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
+            BYTE_VALUES[data] * up[:len(data)], dtype=np.uint64)])
+        words = mix((sums[ends] - sums[starts]) * self.shift[starts])
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
+            words * up[:len(words)], dtype=np.uint64)])
+
+    def __call__(self, first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[first + count] - self.sums[first]) * self.shift[first])
+
+
+class Stretches(NamedTuple):
+    marks: np.ndarray    # the mark that the runs of a stretch share
+    firsts: np.ndarray   # first word of its first run
+    lasts: np.ndarray    # first word of its last run
+
+
+def find_stretches(hashes: RunHashes, bounds: np.ndarray, min_words: int) -> Stretches:
+    """File the runs of each row under their marks. Grams have 40% of ``min_words``."""
+    gram = max(1, 2 * min_words // 5)
+    width = min_words - gram + 1
+    values = hashes(np.arange(max(0, bounds[-1] - gram + 1)), gram)
+    at = np.arange(len(values))
+    covered = 1
+    while covered < width:
+        # Of equal grams in a run, the first one is its mark.
+        step = min(covered, width - covered)
+        left, right = values[:-step], values[step:]
+        at = np.where(right < left, at[step:], at[:-step])
+        values = np.minimum(left, right)
+        covered += step
+    row_end = np.repeat(bounds[1:], np.diff(bounds))[:len(values)]
+    runs = np.flatnonzero(np.arange(len(values)) + min_words <= row_end)
+    change = np.flatnonzero(np.diff(at[runs])) + 1
+    firsts = runs[np.append(0, change)] if len(runs) else runs
+    lasts = runs[np.append(change, len(runs)) - 1] if len(runs) else runs
+    return Stretches(values[firsts], firsts, lasts)
 
 
 def lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
@@ -119,100 +98,151 @@ def lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
         pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32()), pa.array(values))
 
 
-RUNS_SCHEMA = ("id long, version long, repeats_itself boolean, marks array<long>, "
-               "hashes array<long>, firsts array<int>, lasts array<int>")
+STRETCH_SCHEMA = ("id long, version long, mark array<long>, stretch array<long>, "
+                  "first array<int>, last array<int>, line array<int>")
 
 
-def find_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Per document its marks, and the runs to compare if one of those is repeated."""
+def file_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Per document its stretches, with a hash of all their words."""
     for batch in batches:
         for rows in slices(batch, "text", SLICE_BYTES):
             data, offsets = text_buffer(rows.column("text"))
-            lines = find_lines(data, offsets)
-            if not len(lines.starts):
+            starts, ends = word_spans(data, offsets) if len(data) else (offsets[:0], offsets[:0])
+            if len(starts) < min_words:
                 continue
-            hashes = RunHashes(data, lines)
-            row = np.repeat(np.arange(rows.num_rows), np.diff(lines.bounds))
-            at = np.arange(len(row))
-            marks = select_marks(lines, hashes, min_words)
-            selected = marks != NONE
-            selected[1:] &= (marks[1:] != marks[:-1]) | (row[1:] != row[:-1])
-            last, forward = runs_from(lines, min_words)
-            first, backward = runs_to(lines, min_words)
-            backward[backward] = last[first[backward]] != at[backward]  # found forwards
-            firsts = np.concatenate([at[forward], first[backward]])
-            lasts = np.concatenate([last[forward], at[backward]])
-            order = np.argsort(firsts, kind="stable")
-            firsts, lasts = firsts[order], lasts[order]
-            run_hashes, run_rows = hashes(firsts, lasts), row[firsts]
-            own = run_hashes ^ mix(run_rows.astype(np.uint64))
-            ordered = np.sort(own)
-            twice = np.isin(own, ordered[1:][ordered[1:] == ordered[:-1]])
-            itself = np.zeros(rows.num_rows, bool)
-            itself[run_rows[twice]] = True
+            bounds = np.searchsorted(starts, offsets)
+            hashes = RunHashes(data, starts, ends)
+            marks, firsts, lasts = find_stretches(hashes, bounds, min_words)
+            row = np.searchsorted(bounds, firsts, side="right") - 1
+            whole = hashes(firsts, lasts - firsts + min_words)
+            lines = line_numbers(data, starts, ends)
+            columns = [marks.view(np.int64), whole.view(np.int64),
+                       (firsts - bounds[row]).astype(np.int32),
+                       (lasts - bounds[row]).astype(np.int32),
+                       (lines[firsts] - lines[bounds[row]]).astype(np.int32)]
             out = pa.RecordBatch.from_arrays(
-                [rows.column("id"), rows.column("version"), pa.array(itself),
-                 lists(marks[selected].view(np.int64), row[selected], rows.num_rows),
-                 lists(run_hashes.view(np.int64), run_rows, rows.num_rows),
-                 lists((firsts - lines.bounds[run_rows]).astype(np.int32), run_rows,
-                       rows.num_rows),
-                 lists((lasts - lines.bounds[run_rows]).astype(np.int32), run_rows,
-                       rows.num_rows)],
-                names=["id", "version", "repeats_itself", "marks", "hashes", "firsts", "lasts"])
-            yield out.filter(pa.array(np.isin(np.arange(rows.num_rows), run_rows)))
+                [rows.column("id"), rows.column("version"),
+                 *[lists(c, row, rows.num_rows) for c in columns]],
+                names=["id", "version", "mark", "stretch", "first", "last", "line"])
+            yield out.filter(pa.array(np.isin(np.arange(rows.num_rows), row)))
+
+
+def single_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The hash of every run in the given stretches of each document."""
+    for batch in batches:
+        for rows in slices(batch, "text", SLICE_BYTES):
+            data, offsets = text_buffer(rows.column("text"))
+            starts, ends = word_spans(data, offsets)
+            hashes = RunHashes(data, starts, ends)
+            own = rows.column("stretches")
+            row = np.repeat(np.arange(rows.num_rows), pc.list_value_length(own).to_numpy())
+            first = own.flatten().field("first").to_numpy()
+            counts = own.flatten().field("last").to_numpy() - first + 1
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            first, row = np.repeat(first, counts) + nth, np.repeat(row, counts)
+            begin = np.searchsorted(starts, offsets)[row]
+            run = hashes(first + begin, min_words)
+            lines = line_numbers(data, starts, ends)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(run.view(np.int64)), rows.column("id").take(pa.array(row)),
+                 rows.column("version").take(pa.array(row)), pa.array(first.astype(np.int32)),
+                 pa.array((lines[first + begin] - lines[begin]).astype(np.int32))],
+                names=["hash", "id", "version", "first", "line"])
+
+
+def repeats(place: Column, original: Column) -> Column:
+    """Whether ``place`` is later than ``original`` and not in the same line."""
+    return (place > original) & ~((place["id"] == original["id"]) & (
+        place["version"] == original["version"]) & (place["line"] == original["line"]))
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """Rows (id, version, spans): the lines of a document that repeat earlier ones."""
-    runs = stored(docs.where(F.col("id").isNotNull()).mapInArrow(
-        lambda batches: find_runs(batches, min_words), RUNS_SCHEMA), "runs")
-    marks = runs.select("id", "version", F.explode("marks").alias("mark"))
-    repeated = small_side(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where(
-        "n > 1").select("mark"), "marks")
-    candidates = marks.join(repeated, "mark", "left_semi").select("id", "version").union(
-        runs.where("repeats_itself").select("id", "version")).distinct()
-    grams = runs.join(small_side(candidates, "candidates"), ["id", "version"], "left_semi").select(
-        "id", "version", F.explode(F.arrays_zip("hashes", "firsts", "lasts")).alias("run")).select(
-        F.col("run.hashes").alias("hash"),
-        F.struct("id", "version", F.col("run.firsts").alias("first")).alias("place"),
-        F.col("run.lasts").alias("last"))
-    originals = small_side(grams.groupBy("hash").agg(
+    """Rows (id, version, spans): the first and last words of what repeats earlier text."""
+    docs = docs.where(F.col("id").isNotNull())
+    filed = stored(docs.mapInArrow(lambda batches: file_runs(batches, min_words),
+                                   STRETCH_SCHEMA), "runs")
+    twice = small_side(filed.select(F.explode("mark").alias("mark")).groupBy("mark").agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks")
+    near = stored(filed.select("id", "version", F.explode(
+        F.arrays_zip("mark", "stretch", "first", "last", "line")).alias("s")).select(
+        F.col("s.mark").alias("mark"), F.col("s.stretch").alias("stretch"),
+        F.struct("id", "version", "s.first", "s.last", "s.line").alias("place")).join(
+        twice, "mark", "left_semi"), "stretches")
+    distinct = stored(near.groupBy("stretch").agg(
+        F.min("place").alias("original"), F.min("mark").alias("mark"),
+        F.count(F.lit(1)).alias("n")), "distinct-stretches")
+    later = near.join(small_side(distinct.where("n > 1").select("stretch", "original"), "copied"),
+                      "stretch").where(F.col("place") > F.col("original"))
+    is_repeat = repeats(F.col("place"), F.col("original"))
+    whole = later.where(is_repeat).select("place.id", "place.version", "place.first", "place.last")
+
+    # Stretches that are no repeat as a whole may hold runs that are.
+    varied = small_side(distinct.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where(
+        "n > 1").select("mark"), "varied-marks")
+    unlike = distinct.select("mark", F.col("original").alias("place")).union(
+        later.where(~is_repeat).select("mark", "place"))
+    ends = small_side(unlike.join(varied, "mark", "left_semi").select("place.*").groupBy(
+        "id", "version").agg(F.collect_list(F.struct("first", "last")).alias("stretches")), "ends")
+    runs = stored(docs.join(ends, ["id", "version"]).select(
+        "id", "version", "text", "stretches").mapInArrow(
+        lambda batches: single_runs(batches, min_words),
+        "hash long, id long, version long, first int, line int"), "single-runs").select(
+        "hash", F.struct("id", "version", "first", "line").alias("place"))
+    originals = small_side(runs.groupBy("hash").agg(
         F.min("place").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "originals")
-    return grams.join(originals, "hash").where(F.col("place") > F.col("original")).groupBy(
-        F.col("place.id").alias("id"), F.col("place.version").alias("version")).agg(
-        F.collect_list(F.struct(F.col("place.first").alias("first"), "last")).alias("spans"))
+    single = runs.join(originals, "hash").where(
+        repeats(F.col("place"), F.col("original"))).select(
+        "place.id", "place.version", "place.first", F.col("place.first").alias("last"))
+    return whole.union(single).groupBy("id", "version").agg(F.collect_list(F.struct(
+        "first", (F.col("last") + (min_words - 1)).alias("last"))).alias("spans"))
 
 
-@F.arrow_udf(T.StringType())
+@F.arrow_udf(T.StructType().add("text", T.StringType()).add("lines", T.LongType()))
 def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The texts without the given lines; white space after a line goes with it."""
+    """The texts without the given words, and how many lines lost any.
+
+    White space after a passage goes with it.
+    """
+    counts = np.zeros(len(texts), np.int64)
     changed = np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False))
-    if not len(changed):
-        return texts
-    data, offsets = text_buffer(texts.take(pa.array(changed)))
-    lines = find_lines(data, offsets)
-    own = spans.take(pa.array(changed))
-    row = np.repeat(np.arange(len(changed)), pc.list_value_length(own).to_numpy())
-    first = own.flatten().field("first").to_numpy() + lines.bounds[row]
-    last = own.flatten().field("last").to_numpy() + lines.bounds[row]
-    stops = np.append(lines.starts[1:], len(data))
-    stops[lines.bounds[1:][lines.bounds[1:] > lines.bounds[:-1]] - 1] = \
-        offsets[1:][lines.bounds[1:] > lines.bounds[:-1]]
-    depth = np.zeros(len(data) + 1, np.int32)
-    np.add.at(depth, lines.starts[first], 1)
-    np.add.at(depth, stops[last], -1)
-    keep = np.cumsum(depth[:-1]) == 0
-    kept_before = np.concatenate([[0], np.cumsum(keep)])
-    cut = strings(data[keep], kept_before[offsets]).cast(pa.string())
-    where = np.arange(len(texts))
-    where[changed] = len(texts) + np.arange(len(changed))
-    return pa.concat_arrays([texts.cast(pa.string()), cut]).take(pa.array(where))
+    texts = texts.cast(pa.string())
+    if len(changed):
+        data, offsets = text_buffer(texts.take(pa.array(changed)))
+        starts, _ = word_spans(data, offsets)
+        bounds = np.searchsorted(starts, offsets)
+        own = spans.take(pa.array(changed))
+        row = np.repeat(np.arange(len(changed)), pc.list_value_length(own).to_numpy())
+        depth = np.zeros(len(starts) + 1, np.int64)
+        np.add.at(depth, own.flatten().field("first").to_numpy() + bounds[row], 1)
+        np.add.at(depth, own.flatten().field("last").to_numpy() + bounds[row] + 1, -1)
+        gone = np.cumsum(depth[:-1]) > 0
+        row = np.repeat(np.arange(len(changed)), np.diff(bounds))
+        breaks = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
+        opens_row = np.append(True, row[1:] != row[:-1])
+        opens_line = opens_row | np.append(True, breaks[1:] != breaks[:-1])
+        first = np.flatnonzero(gone & (opens_row | ~np.append(False, gone[:-1])))
+        last = np.flatnonzero(gone & np.append(opens_row[1:] | ~gone[1:], True))
+        stops = np.where(np.append(opens_row[1:], True), offsets[1:][row],
+                         np.append(starts[1:], len(data)))
+        cuts = np.zeros(len(data) + 1, np.int32)
+        np.add.at(cuts, starts[first], 1)
+        np.add.at(cuts, stops[last], -1)
+        keep = np.cumsum(cuts[:-1]) == 0
+        cut = strings(data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets])
+        line = np.cumsum(opens_line)[gone]
+        counts[changed] = np.bincount(row[gone][np.append(True, line[1:] != line[:-1])],
+                                      minlength=len(changed))
+        where = np.arange(len(texts))
+        where[changed] = len(texts) + np.arange(len(changed))
+        texts = pa.concat_arrays([texts, cut.cast(pa.string())]).take(pa.array(where))
+    return pa.StructArray.from_arrays([texts, pa.array(counts)], names=["text", "lines"])
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated runs cut out of the text, and ``n_removed_lines``.
+    """``docs`` with repeated runs cut out of the text, and ``n_removed_lines``, the number
+    of lines cut in whole or in part.
 
     All rows and other columns stay; a text that was one earlier repeat becomes empty.
     Rows without an id or a text stay as they are. Rows with one id are ordered by a hash
@@ -226,9 +256,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     joined = docs.withColumns({"__id": F.col(id_col).cast("long"), "__version": version}).join(
         spans.select(F.col("id").alias("__id"), F.col("version").alias("__version"),
                      F.col("spans").alias("__spans")), ["__id", "__version"], "left")
-    removed = F.size(F.array_distinct(F.flatten(F.transform(
-        "__spans", lambda s: F.sequence(s["first"], s["last"])))))
-    return joined.withColumns({
-        text_col: without_spans(F.col(text_col), F.col("__spans")),
-        "n_removed_lines": F.coalesce(F.when(F.col("__spans").isNotNull(), removed), F.lit(0))
-        .cast("long")}).select(*[c for c in docs.columns if c != "n_removed_lines"], "n_removed_lines")
+    return joined.withColumn("__cut", without_spans(F.col(text_col), F.col("__spans"))).withColumns(
+        {text_col: F.col("__cut.text"), "n_removed_lines": F.col("__cut.lines")}).select(
+        *[c for c in docs.columns if c != "n_removed_lines"], "n_removed_lines")

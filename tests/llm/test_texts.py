@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,16 +119,40 @@ def test_repeated_lines_match_a_plain_search(spark):
         texts[i] += "\n" + texts[a][:len(texts[a]) // 2].rpartition("\n")[0]
     seen, want = set(), {}
     for i, text in texts.items():
-        lines = [x for x in text.split("\n") if x]
+        words, parts = text.split(), re.findall(r"\S+\s*", text)
         gone = set()
-        for a in range(len(lines)):
-            for b in range(a + 1, len(lines) + 1):
-                run = tuple(lines[a:b])
-                if sum(len(x.split()) for x in run) >= 40 and run in seen:
-                    gone.update(range(a, b))
-            seen.update(tuple(lines[a:b]) for b in range(a + 1, len(lines) + 1))
-        want[i] = [x for k, x in enumerate(lines) if k not in gone]
+        for a in range(len(words) - 39):
+            run = tuple(words[a:a + 40])
+            if run in seen:
+                gone.update(range(a, a + 40))
+            seen.add(run)
+        want[i] = "".join(x for k, x in enumerate(parts) if k not in gone)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {i: [x for x in t.split("\n") if x] for i, t in texts_of(
-        remove_repeated_lines(docs)).items()}
-    assert got == want
+    assert texts_of(remove_repeated_lines(docs)) == want
+
+
+def test_repeated_passages_are_found_inside_lines(spark):
+    """Runs of 40 words seen before go word by word, wherever they start and end."""
+    rng = random.Random(8)
+
+    def some(n):
+        return [f"w{rng.randrange(9000)}" for _ in range(n)]
+
+    passages = [some(n) for n in (39, 40, 41, 55, 90)]
+    texts = {}
+    for i in range(60):
+        p = rng.choice(passages)
+        start = rng.choice([0, 0, 3, 12])
+        texts[i] = some(rng.randrange(30)) + p[start:] + some(rng.randrange(1, 30))
+    seen, want = set(), {}
+    for i, words in texts.items():
+        gone = set()
+        for a in range(len(words) - 39):
+            run = tuple(words[a:a + 40])
+            if run in seen:
+                gone.update(range(a, a + 40))
+            seen.add(run)
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()],
+                                 "doc_id long, text string")
+    assert {i: t.split() for i, t in texts_of(remove_repeated_lines(docs)).items()} == want
