@@ -1,5 +1,6 @@
 import hashlib
 import os
+import textwrap
 import zlib
 
 import pandas as pd
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from plinth.llm.fingerprints import fingerprint_with_edits
-from plinth.llm.licenses import scan_licenses
+from plinth.llm.licenses import HEADERS, license_texts, scan_licenses
 from plinth.llm.sentencepiece_files import encode_and_decode
 from plinth.llm.sharding import assign_shards, settle
 from plain import by_id, crc, odd_documents, texts_of
@@ -114,6 +115,23 @@ def test_the_apache_header_on_one_line_is_a_notice(spark):
     assert scan_licenses(files).first().license == "Apache-2.0"
 
 
+def test_license_texts_headers_and_tags(spark):
+    """Licence files, headers with comment marks and odd line breaks, and SPDX tags."""
+    texts = dict(license_texts())
+    headers = {name: text for group in HEADERS for name, text in group}
+    code = "\n".join(f"value_{i} = compute({i})" for i in range(60))
+    rows = [(f"{name}/COPYING", "Copyright 2020 A. Nobody\n\n" + text, name)
+            for name, text in texts.items()]
+    rows += [(f"h/{name}.py", "# " + "\n# ".join(textwrap.wrap(text, 50)) + "\n" + code, name)
+             for name, text in headers.items()]
+    rows += [("t/a.c", "// SPDX-License-Identifier: MIT\n" + code, "MIT"),
+             ("t/b.c", "/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0"),
+             ("t/c.c", code, None), ("GPL-3.0/src/x.c", code, "GPL-3.0")]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    got = {r.path: r.license for r in scan_licenses(files).collect()}
+    assert got == {path: name for path, _, name in rows}
+
+
 def test_every_license_line_is_found(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     notice = r"(?m)^(Licensed under|Released under the MIT|This work is licensed under)"
