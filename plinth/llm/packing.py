@@ -59,26 +59,23 @@ def pack_lengths(counts: dict[int, int], max_length: int) -> list[tuple[tuple[in
     by_room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
     for length in sorted(counts, reverse=True):
         left = counts[length]
-        placed = []
         for room in range(max_length, length - 1, -1):
             while left and by_room[room]:
                 pattern, packs = by_room[room].pop()
                 taken = min(packs, left)
                 if packs > taken:
                     by_room[room].append((pattern, packs - taken))
-                placed.append((room - length, (*pattern, length), taken))
+                by_room[room - length].append(((*pattern, length), taken))
                 left -= taken
             if not left:
                 break
         if left:
             per_pack = max_length // length
             if left >= per_pack:
-                placed.append((max_length - per_pack * length, (length,) * per_pack,
-                               left // per_pack))
+                by_room[max_length - per_pack * length].append(
+                    ((length,) * per_pack, left // per_pack))
             if rest := left % per_pack:
-                placed.append((max_length - rest * length, (length,) * rest, 1))
-        for room, pattern, packs in placed:
-            by_room[room].append((pattern, packs))
+                by_room[max_length - rest * length].append(((length,) * rest, 1))
     return [p for room in sorted(by_room) for p in by_room[room]]
 
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from plinth.llm.packing import pack_documents
+from plinth.llm.packing import pack_documents, pack_lengths
 from plinth.llm.shared import new_folder
 from plinth.llm.token_files import read_token_files, write_token_files
 from plain import by_id, crc, odd_documents, texts_of
@@ -62,3 +62,13 @@ def test_packing_places_every_token_once(spark, data_root, kind):
 def test_packing_an_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert pack_documents(odd_documents(spark).limit(0), path, 1).count() == 0
+
+
+def test_open_packs_take_several_pieces_of_one_length():
+    counts = {1100: 20_000, 60: 400_000}
+    patterns = pack_lengths(counts, 2048)
+    for length, count in counts.items():
+        assert sum(pattern.count(length) * packs for pattern, packs in patterns) == count
+    assert all(sum(pattern) <= 2048 for pattern, _ in patterns)
+    used = sum(length * count for length, count in counts.items())
+    assert used / (2048 * sum(packs for _, packs in patterns)) > 0.97
