@@ -15,11 +15,13 @@ from plinth.llm.fingerprints import fingerprint_with_edits
 from plinth.llm.language import fit_language_model, identify_language
 from plinth.llm.lines import remove_repeated_lines
 from plinth.llm.packing import pack_documents
+from plinth.llm.phrases import mine_phrases
 from plinth.llm.quality import judge_quality
 from plinth.llm.sentencepiece_files import encode_and_decode
 from plinth.llm.sharding import assign_shards
 from plinth.llm.shared import new_folder
 from plinth.llm.similar import join_similar
+from plinth.llm.simhash import group_near_fingerprints
 from plinth.llm.token_files import read_token_files, write_token_files
 
 # Documents whose hash has this remainder are kept from training.
@@ -92,3 +94,13 @@ def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint all documents and edited versions of them."""
     return fingerprint_with_edits(read_documents(spark, folder))
+
+
+def phrases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return mine_phrases(read_documents(spark, folder))
+
+
+def near_fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' SimHash fingerprints and their groups of near-duplicates."""
+    return group_near_fingerprints(read_documents(spark, folder))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plinth.session import checkpoint_dir
 
@@ -27,14 +29,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Rows of a few bytes each that are still sent to every executor.
-BROADCAST_ROWS = 2_000_000
+# Memory that a table may take when it is sent to every executor.
+BROADCAST_BYTES = 32 << 20
+
+
+def row_bytes(kind: T.DataType) -> float:
+    """Memory of a value in a broadcast table; endless if its type has no fixed width."""
+    if isinstance(kind, T.StructType):
+        return 32 + sum(row_bytes(f.dataType) for f in kind)
+    return 8 if isinstance(kind, (T.NumericType, T.BooleanType)) else math.inf
 
 
 def small_side(df: DataFrame, name: str) -> DataFrame:
-    """Store a table of narrow rows, for joining: broadcast if it is small, else shuffled."""
+    """Store a table for joining, and broadcast it if it surely takes little memory.
+
+    Other tables are left to Spark, which compares their files with its own threshold.
+    """
     table = stored(df, name)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    width = row_bytes(df.schema)
+    fits = width < math.inf and table.count() * width <= BROADCAST_BYTES
+    return F.broadcast(table) if fits else table
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
