@@ -160,9 +160,9 @@ def near_pairs(tree: Tree, points: np.ndarray, point_letters: np.ndarray, words:
         step = max(1, PAIRS_AT_ONCE // max(1, len(own)))
         for start in range(0, len(rows), step):
             some = rows[start:start + step]
-            a, b = words[some][:, None], points[own][None]
-            close = (np.bitwise_count(b & ~a).sum(2) <= 1) & (np.bitwise_count(a & ~b).sum(2) <= loss)
-            i, j = np.nonzero(close)
+            apart = np.bitwise_count(words[some, 0][:, None] ^ points[own, 0])
+            apart += np.bitwise_count(words[some, 1][:, None] ^ points[own, 1])
+            i, j = np.nonzero(apart <= 1 + loss)
             i, j = some[i], own[j]
             yes = one_edit_apart(word_letters[i], point_letters[j])
             found.append(np.stack([i[yes], j[yes]]))
