@@ -90,22 +90,24 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, centroids:
     That sample bounds what reaches the driver. It is drawn by a hash of the text, so it
     depends on neither the table's layout nor its copies. Null texts, texts without a
     letter and null labels are not used. Texts are rejected whose best cosine is below
-    ``margin`` times what 99% of the training texts reach.
+    ``margin`` times what 99% of the training texts reach. Without any labelled text, as
+    in an empty table, the model has no languages.
     """
+    nothing = CentroidModel(np.zeros(FEATURES, np.float32), np.zeros((1, FEATURES), np.float32), [], 0.0)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     # Copies count once, as in the sample.
     sizes = {r.lang: r["count"] for r in rows.select("lang", F.xxhash64("text").alias("hash"))
              .distinct().groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return nothing
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, per_language / n))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     sample = rows.where(chance < share[F.col("lang")]).distinct()
     table = sample.toPandas().sort_values(["lang", "text"])
     if table.empty:
-        raise ValueError("no labelled text to learn from")
+        return nothing
     counts = count_ngrams(pa.array(table["text"].tolist(), pa.large_string()))
     seen_in = (counts > 0).sum(0)
     weights = (np.log((1 + len(counts)) / (1 + seen_in)) + 1).astype(np.float32)
@@ -126,8 +128,10 @@ def identify_language(docs: DataFrame, model: CentroidModel, id_col: str = "doc_
     """Rows (doc_id, lang_pred, score, accepted), one per row of ``docs``.
 
     ``lang_pred`` is the nearest language, or ``und`` for a text that is null or has no
-    letter. ``score`` is the cosine to its centroid. ``accepted`` is false for ``und``
-    and for texts beyond the rejection distance. Only the text decides.
+    letter, and for every text if the model has no languages. ``score`` is the cosine to
+    its centroid; of equally near centroids the first by language counts. ``accepted`` is
+    false for ``und`` and for texts beyond the rejection distance. Only the text decides,
+    so repeated rows have equal results; an empty table gives no rows.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
@@ -146,5 +150,5 @@ def identify_language(docs: DataFrame, model: CentroidModel, id_col: str = "doc_
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
-                       text.rlike(LETTER).alias("known"))
+                       (text.rlike(LETTER) & F.lit(bool(model.languages))).alias("known"))
     return rows.mapInArrow(predict, PREDICTION_SCHEMA)

@@ -116,11 +116,15 @@ def passes(counts: Column, rules: tuple[Rule, ...]) -> Column:
     return reduce(Column.__and__, tests, F.lit(True))
 
 
+def is_good(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Whether a text keeps the base rules and all ``rules``; a null text does not."""
+    return let(count_text(text), lambda c: passes(c, (*BASE_RULES, *rules)))
+
+
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
               text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that keep the base rules and all ``rules``."""
-    return docs.where(let(count_text(F.col(text_col)),
-                          lambda c: passes(c, (*BASE_RULES, *rules))))
+    """The rows of ``docs`` with a good text."""
+    return docs.where(is_good(F.col(text_col), rules))
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
