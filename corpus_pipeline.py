@@ -13,32 +13,44 @@ from plinth.llm.jobs import tokenizer_file
 from plinth.llm.language import fit_language_model, identify_language
 from plinth.llm.lines import remove_repeated_lines
 from plinth.llm.packing import pack_documents
-from plinth.llm.quality import keep_good
+from plinth.llm.quality import is_good, keep_good
 from plinth.llm.shared import small_side, stored
 from plinth.llm.similar import join_similar
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
+    """Drop documents that break a quality rule; a null or empty text has too few words."""
     return keep_good(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are far from every language of the labelled ones."""
-    found = identify_language(docs, fit_language_model(docs))
-    rejected = small_side(found.where("not accepted").select("doc_id"), "rejected")
+    """Drop documents that are far from every language of the labelled ones.
+
+    Without labelled documents no language is known, and all documents stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    rejected = small_side(identify_language(docs, model).where("not accepted").select("doc_id"), "rejected")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand in an earlier document; drop documents that were one."""
+    """Cut passages that stand in an earlier document.
+
+    What a cut leaves of a document must keep the quality rules again, so that no scraps
+    of a near copy go on.
+    """
     cut = remove_repeated_lines(docs)
-    return cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select(
+    return cut.where((F.col("n_removed_lines") == 0) | is_good(F.col("text"))).select(
         *[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Documents without an id are in no group and stay.
+    """
     copies = join_similar(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(small_side(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
 
