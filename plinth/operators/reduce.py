@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.columns import double_array
 from plinth.operators.linear import NormalStats
+from plinth.operators.wide import FeatureRows, leading_components
 
 
 @dataclass
@@ -29,7 +30,7 @@ class Scaling:
 @dataclass
 class Components:
     loadings: np.ndarray       # d x k, unit columns
-    eigenvalues: np.ndarray    # all d eigenvalues, descending
+    eigenvalues: np.ndarray    # descending; those of the components at least
     ratio: np.ndarray          # k variance shares
 
     @property
@@ -43,23 +44,14 @@ def fit_scaling(stats: NormalStats) -> Scaling:
     return Scaling(mean=stats.mean_x.copy(), scale=np.where(sd > 0, sd, 1.0))
 
 
-def fit_components(stats: NormalStats, scaling: Scaling, k: int, names: list) -> Components:
-    """Leading eigenvectors of the standardised covariance, with a fixed sign rule.
-
-    Each component's entry of largest magnitude is made positive; among equal
-    magnitudes the feature first by name decides.
-    """
-    cov = stats.cxx / stats.n / np.outer(scaling.scale, scaling.scale)
-    cov = (cov + cov.T) / 2
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1]
-    vals, vecs = vals[order], vecs[:, order]
-    k = min(k, len(vals))
-    load = vecs[:, :k].copy()
+def with_fixed_signs(vectors: np.ndarray, names: list) -> np.ndarray:
+    """Make each column's entry of largest magnitude positive; of equal magnitudes the
+    feature first by name decides."""
+    load = vectors.copy()
     by_name = np.argsort(np.array(names, dtype=object))
     rank_of = np.empty(len(names), dtype=int)
     rank_of[by_name] = np.arange(len(names))
-    for j in range(k):
+    for j in range(load.shape[1]):
         col = load[:, j]
         mags = np.abs(col)
         top = mags.max()
@@ -67,6 +59,29 @@ def fit_components(stats: NormalStats, scaling: Scaling, k: int, names: list) ->
         pick = cands[np.argmin(rank_of[cands])]
         if col[pick] < 0:
             load[:, j] = -col
+    return load
+
+
+def wide_components(rows: FeatureRows, k: int, names: list) -> tuple[Scaling, Components]:
+    """Scaling and leading components of very many features, without their covariance.
+
+    Standardised features have unit variance, so the total is their number.
+    """
+    live = rows.squares > 0
+    scaling = Scaling(rows.mean + rows.shift, np.where(live, np.sqrt(rows.squares / rows.n), 1.0))
+    values, vectors = leading_components(rows, k)
+    return scaling, Components(with_fixed_signs(vectors, names), values, values / max(live.sum(), 1))
+
+
+def fit_components(stats: NormalStats, scaling: Scaling, k: int, names: list) -> Components:
+    """Leading eigenvectors of the standardised covariance, with a fixed sign rule."""
+    cov = stats.cxx / stats.n / np.outer(scaling.scale, scaling.scale)
+    cov = (cov + cov.T) / 2
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    k = min(k, len(vals))
+    load = with_fixed_signs(vecs[:, :k], names)
     total = vals.clip(min=0).sum()
     ratio = vals[:k].clip(min=0) / total if total > 0 else np.zeros(k)
     return Components(loadings=load, eigenvalues=vals, ratio=ratio)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.operators import linear
+from plinth.operators import linear, wide
 from plinth.operators.metrics import prediction_correlation, regression_metrics
 from plinth.operators.split import split_rows
 from plinth.plans.prepare import (
@@ -31,6 +31,8 @@ SPLIT_SEED = 42
 EXPLAIN_SEED = 0
 HOLDOUT_FRACTION = 0.2
 INTERCEPT = "(intercept)"
+# Beyond this many features, Ridge is solved without their cross products on the driver.
+MOST_CROSSED_FEATURES = 4096
 
 
 @dataclass
@@ -59,6 +61,11 @@ class Prepared:
         return linear.normal_stats(self.sparse(self.train), len(self.features), "sale_price",
                                    self.shift())
 
+    @cached_property
+    def wide_rows(self) -> wide.FeatureRows:
+        """The training rows for solvers that only multiply them."""
+        return wide.FeatureRows(self.sparse(self.train), len(self.features), "sale_price", self.shift())
+
     @property
     def labelled_test(self) -> DataFrame:
         """Held-out rows with a usable price."""
@@ -90,6 +97,10 @@ def prepare_split(sales: DataFrame, seed: int = SPLIT_SEED,
 def fit_linear(p: Prepared, kind: str, alpha: float | None = None,
                features: list | None = None) -> tuple[np.ndarray, float, list]:
     """Fit one linear model on the training rows; returns (w, b, feature names)."""
+    if kind == "ridge" and len(p.features) > MOST_CROSSED_FEATURES:
+        keep = None if features is None else np.isin(p.features, features)
+        w, b = wide.ridge(p.wide_rows, RIDGE_ALPHA if alpha is None else alpha, keep=keep)
+        return w, b, p.features
     names, stats = p.features, p.stats
     if features is not None:
         names = list(features)

@@ -21,10 +21,10 @@ from plinth.operators.forest import fit_forest, node_table
 from plinth.operators.metrics import regression_metrics
 from plinth.operators.reduce import (
     Components, Scaling, feature_importance, fit_components, fit_scaling, project_sparse,
-    projection_weights,
+    projection_weights, wide_components,
 )
 from plinth.plans.models import (
-    RIDGE_ALPHA, Prepared, coefficients_frame, correlation_frame, fit_linear,
+    MOST_CROSSED_FEATURES, RIDGE_ALPHA, Prepared, coefficients_frame, correlation_frame, fit_linear,
     prediction_frame_metrics, prepare_full, prepare_split, score_linear,
 )
 from plinth.session import materialize, scratch_folder
@@ -51,6 +51,8 @@ class Reduced:
 
 
 def reduce_prepared(p: Prepared, k: int = N_COMPONENTS) -> Reduced:
+    if len(p.features) > MOST_CROSSED_FEATURES:
+        return Reduced(p, *wide_components(p.wide_rows, k, p.features))
     scaling = fit_scaling(p.stats)
     return Reduced(p, scaling, fit_components(p.stats, scaling, k, p.features))
 
