@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -185,6 +188,16 @@ def test_phrases_of_documents(spark, data_root, kind, monkeypatch):
     assert mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_phrases_that_share_a_key_are_all_named(monkeypatch):
+    monkeypatch.setattr(phrases, "KEY_BITS", phrases.FILTER_BITS)
+    words = [f"w{i}" for i in range(8000)]
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(words)], "lang": ["en"]})
+    everything = SimpleNamespace(value=np.full(phrases.FILTER_CELLS, ~np.uint64(0)))
+    named = pa.Table.from_batches(phrases.name_phrases(iter([batch]), [everything]))
+    assert len(set(named["key"].to_pylist())) < len(words)
+    assert sorted(named["phrase"].to_pylist()) == sorted(words)
+
+
 def test_phrases_of_made_up_texts(spark):
     """Overlapping occurrences, equal scores, pieces, and counts whose products pass 64 bits."""
     rng = random.Random(9)
