@@ -13,17 +13,15 @@ import json
 import os
 
 import numpy as np
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators.clean import passing_rows
-from plinth.operators.impute import CascadeState
 from plinth.operators.metrics import regression_metrics
 from plinth.plans.cleaning import write_quarantine
-from plinth.plans.joins import Lookup
 from plinth.plans.models import Prepared, fit_linear, prepare_full, ridge_predictions, score_linear
-from plinth.plans.prepare import IDX_SUFFIX, Preparation, fit_preparation, long_form
+from plinth.plans.prepare import Preparation, fit_preparation, long_form
+from plinth.plans.stages import load_preparation, save_preparation
 from plinth.session import materialize, scratch_folder
 from plinth.sources.csv_files import (
     read_lines, read_records_csv, write_indexed_predictions, write_predictions_csv,
@@ -38,38 +36,17 @@ from plinth.spec import (
 
 def save_state(prep: Preparation, w: np.ndarray, b: float, names: list, path: str) -> None:
     """Write the preparation and the linear model under ``path`` (overwriting)."""
-    spark = prep.encodings.df.sparkSession
-    meta = {
-        "modes": prep.modes, "key_mode": prep.cascade.key_mode,
-        "value_mode": prep.cascade.value_mode, "pairs": prep.pairs,
-        "onehot_columns": prep.onehot_columns, "onehot_levels": prep.onehot_levels,
-        "feature_means": prep.feature_means, "dense_features": prep.dense_features,
-        "coefficients": [float(x) for x in w], "intercept": float(b), "features": names,
-    }
-    prep.cascade.means.df.write.mode("overwrite").parquet(os.path.join(path, "group_means"))
-    prep.encodings.df.write.mode("overwrite").parquet(os.path.join(path, "encodings"))
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(path, "meta"))
+    save_preparation(prep, path, mode="overwrite")
+    model = {"coefficients": [float(x) for x in w], "intercept": float(b), "features": names}
+    prep.encodings.df.sparkSession.createDataFrame([(json.dumps(model),)], "model string").coalesce(
+        1).write.mode("overwrite").text(os.path.join(path, "model"))
 
 
 def load_state(spark: SparkSession, path: str, spec: SaleSpec = DEFAULT_SPEC
                ) -> tuple[Preparation, np.ndarray, float, list]:
-    meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()["value"])
-    means = Lookup(spark.read.parquet(os.path.join(path, "group_means")))
-    encodings = Lookup(spark.read.parquet(os.path.join(path, "encodings")))
-    cascade = CascadeState(meta["key_mode"], means, meta["value_mode"])
-    onehot = meta["onehot_columns"]
-    indexer = None
-    if onehot:
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [meta["onehot_levels"][c] for c in onehot], inputCols=onehot,
-            outputCols=[c + IDX_SUFFIX for c in onehot], handleInvalid="keep")
-    prep = Preparation(spec=spec, modes=meta["modes"], cascade=cascade,
-                       pairs=[tuple(p) for p in meta["pairs"]], encodings=encodings,
-                       onehot_columns=onehot, indexer=indexer,
-                       onehot_levels=meta["onehot_levels"], feature_means=meta["feature_means"],
-                       dense_features=meta["dense_features"])
-    return prep, np.array(meta["coefficients"]), meta["intercept"], meta["features"]
+    model = json.loads(spark.read.text(os.path.join(path, "model")).first()["value"])
+    return (load_preparation(spark, path, spec), np.array(model["coefficients"]), model["intercept"],
+            model["features"])
 
 
 # ----- the batch scoring job ------------------------------------------------------
