@@ -49,13 +49,27 @@ def normal_stats(sparse: DataFrame, d: int, label: str, shift: np.ndarray | None
     zero, which is right only for an unshifted feature.
     """
     shift = np.zeros(d) if shift is None else np.asarray(shift, dtype=float)
-    rows = sparse.select(F.col(fidx).alias("i"), F.col(fval).alias("v"),
-                         F.col(label).cast("double").alias("y"))
-    first = rows.select("y").first()
+    first = sparse.select(F.col(label).cast("double")).first()
     if first is None:
         raise ValueError("no training rows")
-    some_y = first["y"]
+    total = cross_products(sparse, d, label, shift, first[0], fidx=fidx, fval=fval).toArrow()
+    g = np.zeros((d + 2) ** 2)
+    g[total["cell"].to_numpy()] = total["s"].to_numpy()
+    return centred_stats(g, shift, first[0])
+
+
+def cross_products(sparse: DataFrame, d: int, label: str, shift: np.ndarray, some_y: float,
+                   part: str | None = None, fidx: str = "fidx", fval: str = "fval") -> DataFrame:
+    """Rows (part, cell, s): sums of products of shifted features, label and a constant.
+
+    A cell is a place in the upper half of the matrix of ``d + 2`` such columns. The integer
+    column ``part`` sums groups of rows apart. Products of several parts add up to those of
+    all their rows.
+    """
     width = d + 2
+    rows = sparse.select(F.col(fidx).alias("i"), F.col(fval).alias("v"),
+                         F.col(label).cast("double").alias("y"),
+                         (F.col(part) if part else F.lit(0)).cast("long").alias("part"))
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,6 +79,7 @@ def normal_stats(sparse: DataFrame, d: int, label: str, shift: np.ndarray | None
             index = batch.column("i").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             value = batch.column("v").flatten().to_numpy(zero_copy_only=False) - shift[index]
             y = batch.column("y").to_numpy(zero_copy_only=False) - some_y
+            offset = batch.column("part").to_numpy() * width ** 2
             starts = np.cumsum(sizes) - sizes
             cells, sums = [], []
             for size in np.unique(sizes):
@@ -74,17 +89,21 @@ def normal_stats(sparse: DataFrame, d: int, label: str, shift: np.ndarray | None
                 i = np.hstack([index[at], ends])
                 v = np.hstack([value[at], y[here][:, None], np.ones((len(here), 1))])
                 a, b = np.triu_indices(size + 2)
-                cells.append((i[:, a] * width + i[:, b]).ravel())
+                cells.append((offset[here][:, None] + i[:, a] * width + i[:, b]).ravel())
                 sums.append((v[:, a] * v[:, b]).ravel())
             cell, group = np.unique(np.concatenate(cells), return_inverse=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cell), pa.array(np.bincount(group, np.concatenate(sums)))], ["cell", "s"])
+                [pa.array(cell // width ** 2), pa.array(cell % width ** 2),
+                 pa.array(np.bincount(group, np.concatenate(sums)))], ["part", "cell", "s"])
 
-    total = rows.mapInArrow(products, "cell long, s double").groupBy("cell").agg(
-        F.sum("s").alias("s")).toArrow()
-    g = np.zeros(width * width)
-    g[total["cell"].to_numpy()] = total["s"].to_numpy()
-    g = g.reshape(width, width)
+    return rows.mapInArrow(products, "part long, cell long, s double").groupBy("part", "cell").agg(
+        F.sum("s").alias("s"))
+
+
+def centred_stats(g: np.ndarray, shift: np.ndarray, some_y: float) -> NormalStats:
+    """Statistics from the upper half of a matrix of cross products, given flat."""
+    d = len(shift)
+    g = g.reshape(d + 2, d + 2)
     g = np.triu(g) + np.triu(g, 1).T
     n = g[-1, -1]
     c = g[:-1, :-1] - np.outer(g[:-1, -1], g[:-1, -1]) / n
