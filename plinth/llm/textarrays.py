@@ -104,6 +104,34 @@ def word_hashes(words: Words) -> np.ndarray:
     return distinct[words.codes]
 
 
+# A random number per byte value; white space counts nothing.
+BYTE_NUMBERS = np.where(WHITESPACE, 0, np.random.default_rng(0).integers(1, 1 << 63, 256)).astype(np.uint64)
+INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+
+
+HASHED_BYTES = 1 << 17
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word that starts at ``starts``, without looking for equal words.
+
+    A word's hash is the sum of its bytes' numbers times powers of a multiplier. The powers
+    run on through a block of words and are taken back to each word's start.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    if not len(starts):
+        return out
+    first = np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + 1, HASHED_BYTES)))
+    after = np.append(first[1:], len(starts))
+    begin = starts[first]
+    end = np.append(begin[1:], len(data))
+    powers, back = (np.cumprod(np.full((end - begin).max(), m)) for m in (MULTIPLIER, INVERSE))
+    for i, j, a, b in zip(first, after, begin, end, strict=True):
+        at = starts[i:j] - a
+        out[i:j] = np.add.reduceat(BYTE_NUMBERS[data[a:b]] * powers[:b - a], at) * back[at]
+    return mix(out)
+
+
 def chain(hashes: np.ndarray, size: int) -> np.ndarray:
     """Order-sensitive hash of each run of ``size`` neighbouring word hashes."""
     n = len(hashes) - size + 1
