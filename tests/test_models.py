@@ -138,3 +138,39 @@ def test_every_listing_is_priced(spark, small):
     preds = predict_ridge_job(spark, small)
     assert preds.count() == read_listings(spark, small).count()
     assert preds.where("prediction IS NULL").count() == 0
+
+
+def test_features_are_ranked_by_their_correlation_with_price(spark, small, prepared, dense):
+    from plinth.plans.scoring import select_by_correlation_job
+    x, y = dense
+    varied = np.flatnonzero(x.std(0) > 0)
+    want = {prepared.features[i]: np.corrcoef(x[:, i], y)[0, 1] for i in varied}
+    got = select_by_correlation_job(spark, small, k=10).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 11))
+    assert np.allclose([r["correlation"] for r in got], [want[r["feature"]] for r in got], atol=1e-9)
+    strongest = sorted(map(abs, want.values()), reverse=True)[:10]
+    assert np.allclose([abs(r["correlation"]) for r in got], strongest, atol=1e-9)
+
+
+def test_map_counts_sales_and_prices_per_cell(spark, small, dense):
+    from plinth.plans.reduction import GRID, embed_2d_job
+    x, y = dense
+    z = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1.0)
+    axes = np.linalg.svd(z, full_matrices=False)[2][:2]
+    axes *= np.sign(axes[np.arange(2), np.abs(axes).argmax(1)])[:, None]
+    want = np.histogram2d(*(z @ axes.T).T, bins=GRID)[0]
+    got = np.zeros((GRID, GRID))
+    total = 0.0
+    for r in embed_2d_job(spark, small).collect():
+        got[r["cell_x"] - 1, r["cell_y"] - 1] = r["n_rows"]
+        total += r["n_rows"] * r["mean_price"]
+    assert got.sum() == len(y) and np.isclose(total, y.sum())
+    # Rounding may move a sale that lies on the edge of a cell.
+    assert np.abs(got - want).sum() <= 0.01 * len(y)
+
+
+def test_prediction_correlation_example(spark):
+    from plinth.operators.metrics import prediction_correlation
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 1.0), (3.0, 6.0)], "sale_price double, prediction double")
+    r = prediction_correlation(df).first()
+    assert r["n"] == 3 and np.isclose(r["correlation"], 4 / np.sqrt(2 * 14))
