@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark import cloudpickle
 
 from plinth.llm import phrases, simhash, spelling
 from plinth.llm.phrases import mine_phrases
@@ -209,3 +210,33 @@ def test_phrases_of_made_up_texts(spark):
     counts = spark.createDataFrame([("en", [], 9 * n), ("en", ["a"], 3 * n), ("en", ["b"], 2 * n),
                                     ("en", ["a", "b"], n)], "lang string, words array<string>, n long")
     assert phrases.score_phrases(counts).first().score == 166_666
+
+
+def test_texts_are_not_read_again_for_more_phrases(spark, data_root, monkeypatch):
+    built, place = [], phrases.place
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 100)
+    monkeypatch.setattr(phrases, "place", lambda *trie: built.append(trie) or place(*trie))
+    assert mine_phrases(documents(spark, data_root, "sf0.01")).count() > 1000
+    assert len(built) == 1
+
+
+def test_phrases_that_share_keys_are_counted_apart(spark, data_root, monkeypatch):
+    for name, value in {"KEY_BITS": 12, "FILTER_BITS": 8, "FILTER_CELLS": 256}.items():
+        monkeypatch.setattr(phrases, name, value)
+    docs = documents(spark, data_root, "sf0.01").orderBy("doc_id").limit(300)
+    want = plain_phrases([(r.text, r.lang) for r in docs.select("text", "lang").collect()])
+    # Tasks get the module with these values.
+    cloudpickle.register_pickle_by_value(phrases)
+    try:
+        assert sorted(map(tuple, mine_phrases(docs).collect())) == want and want
+    finally:
+        cloudpickle.unregister_pickle_by_value(phrases)
+
+
+def test_tries_count_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 2)
+    texts = spark.createDataFrame([("a b a b. a", "x"), ("b a", "y")], "text string, lang string")
+    found = spark.createDataFrame([(1, "x", ["a", "b"]), (2, "x", ["b", "a"]), (3, "x", []), (4, "y", ["b"]),
+                                   (5, "x", ["b", "a", "b"])], "id long, lang string, words array<string>")
+    counts = {(r.lang, *r.words): r.n for r in phrases.count_by_tries(texts, found).collect()}
+    assert counts == {("x", "a", "b"): 2, ("x", "b", "a"): 1, ("x",): 5, ("y", "b"): 1, ("x", "b", "a", "b"): 1}
