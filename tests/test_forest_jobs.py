@@ -5,8 +5,10 @@ import tempfile
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from plinth.operators import forest
 from plinth.operators.forest import fit_forest, node_table
 from plinth.plans import reduction
 from plinth.plans.cleaning import write_quarantine
@@ -36,6 +38,22 @@ def test_forest_depends_on_rows_and_seed_alone(spark):
     assert nodes.value.between(0, 196).all()
 
 
+def test_a_row_costs_its_set_features_not_all(spark):
+    # 3000 one-hot features beside two dense ones; the price depends on one of each kind.
+    rng = np.random.default_rng(5)
+    rows = [(i, int(rng.integers(3000)) if i % 3 else 7, float(rng.integers(-9, 9))) for i in range(6000)]
+    df = spark.createDataFrame([(i, Vectors.sparse(3002, {0: x, 1: 1.0, 2 + k: 1.0}), 100.0 * (k == 7) + x)
+                                for i, k, x in rows], ["sale_id", "features", "sale_price"])
+    layout = forest.find_layout(df, 3002, 6000, 32)
+    assert layout.column.max() == 2
+    model = fit_forest(df, trees=4, max_depth=6)
+    nodes = node_table(model, [f"f{i}" for i in range(3002)]).toPandas()
+    root = nodes[nodes.node == 0]
+    assert (root.weight == 6000).all() and (root.feature == "f9").all() and (root.threshold == 0.5).all()
+    error = model.transform(df).selectExpr("max(abs(prediction - sale_price))").first()[0]
+    assert error < 2
+
+
 def test_forest_job_replaces_partial_output(spark, small, monkeypatch):
     monkeypatch.setattr(reduction, "FOREST_TREES", 3)
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
