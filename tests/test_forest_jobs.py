@@ -38,6 +38,19 @@ def test_forest_depends_on_rows_and_seed_alone(spark):
     assert nodes.value.between(0, 196).all()
 
 
+def test_splits_give_the_last_level_without_a_pass(spark, monkeypatch):
+    df = spark.createDataFrame([(i, [float(i)], 0.1 * (i % 7) + i) for i in range(400)],
+                               "sale_id long, x array<double>, sale_price double").withColumn(
+        "features", array_to_vector("x"))
+    passes, level = [], forest._level
+    monkeypatch.setattr(forest, "_level", lambda *args: passes.append(1) or level(*args))
+    nodes = fit_forest(df, trees=2, max_depth=3).nodes
+    assert len(passes) == 3
+    leaves = nodes[nodes.feature < 0]
+    assert len(leaves) == 16 and (leaves.groupby("tree").weight.sum() == 400).all()
+    assert nodes.value.between(0, 399.6).all()
+
+
 def test_a_row_costs_its_set_features_not_all(spark):
     # 3000 one-hot features beside two dense ones; the price depends on one of each kind.
     rng = np.random.default_rng(5)
