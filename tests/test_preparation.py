@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plinth.operators.reduce import feature_importance
 from plinth.plans.explain import Explanation, shapley_summary
@@ -79,3 +80,13 @@ def test_attributions_are_ranked_and_copies_count(spark, prepared):
         Explanation(Prepared(prepared.prep, prepared.train, test), None, given, 0.0), top=2).collect()]
     assert got == [(AREA, pytest.approx(4), pytest.approx(0), pytest.approx(1), 1),
                    ("kind", pytest.approx(1 / 3), pytest.approx(1 / 3), pytest.approx(-1), 2)]
+
+
+def test_sales_without_an_id_count_in_the_ranking(spark, prepared):
+    test = prepared.train.where("sale_id IN (1, 10)").withColumn("sale_id", F.lit(None).cast("long"))
+    given = spark.createDataFrame([(None, AREA, -6.0, 1.0), (None, AREA, 3.0, 11.0), (None, "kind", 1.0, 1.0)],
+                                  "sale_id long, feature string, attribution double, value double")
+    got = [tuple(r) for r in shapley_summary(
+        Explanation(Prepared(prepared.prep, prepared.train, test), None, given, 0.0), top=2).collect()]
+    assert got == [(AREA, pytest.approx(4.5), pytest.approx(-1.5), pytest.approx(1), 1),
+                   ("kind", pytest.approx(0.5), pytest.approx(0.5), pytest.approx(-1), 2)]
