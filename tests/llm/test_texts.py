@@ -8,6 +8,7 @@ from plinth.llm import similar
 from plinth.llm.language import fit_language_model, identify_language
 from plinth.llm.lines import remove_repeated_lines
 from plinth.llm.quality import judge_quality
+from plinth.llm.shared import stored
 from plinth.llm.similar import join_similar
 from plain import STORY, by_id, components, odd_documents, quality_counts, texts_of
 
@@ -156,3 +157,14 @@ def test_repeated_passages_are_found_inside_lines(spark):
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()],
                                  "doc_id long, text string")
     assert {i: t.split() for i, t in texts_of(remove_repeated_lines(docs)).items()} == want
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for n in re.findall(r"shuffle_\d+_\d+_\d+\.data", files.mkString(" "))}
+
+    before = shuffled()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert not shuffled() - before
+    assert sorted(tuple(r) for r in table.collect()) == [(k, 143 if k < 6 else 142) for k in range(7)]
