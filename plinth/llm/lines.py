@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plinth.llm.shared import small_side, stored
+from plinth.llm.shared import passing_folder, small_side, stored
 from plinth.llm.textarrays import MULTIPLIER, mix, slices, strings, text_buffer, word_spans
 
 MIN_WORDS = 40
@@ -157,45 +157,57 @@ def repeats(place: Column, original: Column) -> Column:
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """Rows (id, version, spans): the first and last words of what repeats earlier text."""
-    docs = docs.where(F.col("id").isNotNull())
+    """Rows (id, version, spans): the first and last words of what repeats earlier text.
+
+    Tables are deleted as soon as no later step reads them, so that disks hold one step's.
+    """
+    docs, spark = docs.where(F.col("id").isNotNull()), docs.sparkSession
+    with passing_folder(spark, "stretches") as folder:
+        whole, ends = repeated_stretches(docs, min_words, folder)
+        whole, ends = stored(whole, "whole-repeats"), small_side(ends, "ends")
+    with passing_folder(spark, "single-runs") as folder:
+        runs = stored(docs.join(ends, ["id", "version"]).select(
+            "id", "version", "text", "stretches").mapInArrow(
+            lambda batches: single_runs(batches, min_words),
+            "hash long, id long, version long, first int, line int"), "runs", folder).select(
+            "hash", F.struct("id", "version", "first", "line").alias("place"))
+        originals = small_side(runs.groupBy("hash").agg(
+            F.min("place").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
+            "originals", folder)
+        single = runs.join(originals, "hash").where(
+            repeats(F.col("place"), F.col("original"))).select(
+            "place.id", "place.version", "place.first", F.col("place.first").alias("last"))
+        return stored(whole.union(single).groupBy("id", "version").agg(F.collect_list(F.struct(
+            "first", (F.col("last") + (min_words - 1)).alias("last"))).alias("spans")), "repeats")
+
+
+def repeated_stretches(docs: DataFrame, min_words: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(id, version, first, last) of stretches that stand earlier as a whole, and per document
+    the others whose single runs may do so."""
     filed = stored(docs.mapInArrow(lambda batches: file_runs(batches, min_words),
-                                   STRETCH_SCHEMA), "runs")
+                                   STRETCH_SCHEMA), "filed", folder)
     twice = small_side(filed.select(F.explode("mark").alias("mark")).groupBy("mark").agg(
-        F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks")
+        F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks", folder)
     near = stored(filed.select("id", "version", F.explode(
         F.arrays_zip("mark", "stretch", "first", "last", "line")).alias("s")).select(
         F.col("s.mark").alias("mark"), F.col("s.stretch").alias("stretch"),
         F.struct("id", "version", "s.first", "s.last", "s.line").alias("place")).join(
-        twice, "mark", "left_semi"), "stretches")
+        twice, "mark", "left_semi"), "near", folder)
     distinct = stored(near.groupBy("stretch").agg(
         F.min("place").alias("original"), F.min("mark").alias("mark"),
-        F.count(F.lit(1)).alias("n")), "distinct-stretches")
-    later = near.join(small_side(distinct.where("n > 1").select("stretch", "original"), "copied"),
+        F.count(F.lit(1)).alias("n")), "distinct", folder)
+    later = near.join(small_side(distinct.where("n > 1").select("stretch", "original"), "copied", folder),
                       "stretch").where(F.col("place") > F.col("original"))
     is_repeat = repeats(F.col("place"), F.col("original"))
     whole = later.where(is_repeat).select("place.id", "place.version", "place.first", "place.last")
 
     # Stretches that are no repeat as a whole may hold runs that are.
     varied = small_side(distinct.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where(
-        "n > 1").select("mark"), "varied-marks")
+        "n > 1").select("mark"), "varied", folder)
     unlike = distinct.select("mark", F.col("original").alias("place")).union(
         later.where(~is_repeat).select("mark", "place"))
-    ends = small_side(unlike.join(varied, "mark", "left_semi").select("place.*").groupBy(
-        "id", "version").agg(F.collect_list(F.struct("first", "last")).alias("stretches")), "ends")
-    runs = stored(docs.join(ends, ["id", "version"]).select(
-        "id", "version", "text", "stretches").mapInArrow(
-        lambda batches: single_runs(batches, min_words),
-        "hash long, id long, version long, first int, line int"), "single-runs").select(
-        "hash", F.struct("id", "version", "first", "line").alias("place"))
-    originals = small_side(runs.groupBy("hash").agg(
-        F.min("place").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
-        "originals")
-    single = runs.join(originals, "hash").where(
-        repeats(F.col("place"), F.col("original"))).select(
-        "place.id", "place.version", "place.first", F.col("place.first").alias("last"))
-    return whole.union(single).groupBy("id", "version").agg(F.collect_list(F.struct(
-        "first", (F.col("last") + (min_words - 1)).alias("last"))).alias("spans"))
+    return whole, unlike.join(varied, "mark", "left_semi").select("place.*").groupBy(
+        "id", "version").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
 
 
 @F.arrow_udf(T.StructType().add("text", T.StringType()).add("lines", T.LongType()))
@@ -204,39 +216,44 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
     White space after a passage goes with it.
     """
-    counts = np.zeros(len(texts), np.int64)
+    counts, where = np.zeros(len(texts), np.int64), np.arange(len(texts))
     changed = np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False))
-    texts = texts.cast(pa.string())
+    parts = [texts.cast(pa.string())]
     if len(changed):
-        data, offsets = text_buffer(texts.take(pa.array(changed)))
-        starts, _ = word_spans(data, offsets)
-        bounds = np.searchsorted(starts, offsets)
-        own = spans.take(pa.array(changed))
-        row = np.repeat(np.arange(len(changed)), pc.list_value_length(own).to_numpy())
-        depth = np.zeros(len(starts) + 1, np.int64)
-        np.add.at(depth, own.flatten().field("first").to_numpy() + bounds[row], 1)
-        np.add.at(depth, own.flatten().field("last").to_numpy() + bounds[row] + 1, -1)
-        gone = np.cumsum(depth[:-1]) > 0
-        row = np.repeat(np.arange(len(changed)), np.diff(bounds))
-        breaks = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
-        opens_row = np.append(True, row[1:] != row[:-1])
-        opens_line = opens_row | np.append(True, breaks[1:] != breaks[:-1])
-        first = np.flatnonzero(gone & (opens_row | ~np.append(False, gone[:-1])))
-        last = np.flatnonzero(gone & np.append(opens_row[1:] | ~gone[1:], True))
-        stops = np.where(np.append(opens_row[1:], True), offsets[1:][row],
-                         np.append(starts[1:], len(data)))
-        cuts = np.zeros(len(data) + 1, np.int32)
-        np.add.at(cuts, starts[first], 1)
-        np.add.at(cuts, stops[last], -1)
-        keep = np.cumsum(cuts[:-1]) == 0
-        cut = strings(data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets])
-        line = np.cumsum(opens_line)[gone]
-        counts[changed] = np.bincount(row[gone][np.append(True, line[1:] != line[:-1])],
-                                      minlength=len(changed))
-        where = np.arange(len(texts))
+        own = pa.RecordBatch.from_arrays([a.take(pa.array(changed)) for a in (texts, spans)], ["text", "spans"])
+        cut = [cut_words(rows.column("text"), rows.column("spans")) for rows in slices(own, "text", SLICE_BYTES)]
+        parts += [text.cast(pa.string()) for text, _ in cut]
+        counts[changed] = np.concatenate([lines for _, lines in cut])
         where[changed] = len(texts) + np.arange(len(changed))
-        texts = pa.concat_arrays([texts, cut.cast(pa.string())]).take(pa.array(where))
-    return pa.StructArray.from_arrays([texts, pa.array(counts)], names=["text", "lines"])
+    return pa.StructArray.from_arrays([pa.concat_arrays(parts).take(pa.array(where)), pa.array(counts)],
+                                      names=["text", "lines"])
+
+
+def cut_words(texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts without the words of their spans, and how many lines of each lost any."""
+    data, offsets = text_buffer(texts)
+    starts, _ = word_spans(data, offsets)
+    bounds = np.searchsorted(starts, offsets)
+    row = np.repeat(np.arange(len(texts)), pc.list_value_length(spans).to_numpy())
+    depth = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(depth, spans.flatten().field("first").to_numpy() + bounds[row], 1)
+    np.add.at(depth, spans.flatten().field("last").to_numpy() + bounds[row] + 1, -1)
+    gone = np.cumsum(depth[:-1]) > 0
+    row = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    breaks = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
+    opens_row = np.append(True, row[1:] != row[:-1])
+    opens_line = opens_row | np.append(True, breaks[1:] != breaks[:-1])
+    first = np.flatnonzero(gone & (opens_row | ~np.append(False, gone[:-1])))
+    last = np.flatnonzero(gone & np.append(opens_row[1:] | ~gone[1:], True))
+    stops = np.where(np.append(opens_row[1:], True), offsets[1:][row],
+                     np.append(starts[1:], len(data)))
+    cuts = np.zeros(len(data) + 1, np.int32)
+    np.add.at(cuts, starts[first], 1)
+    np.add.at(cuts, stops[last], -1)
+    keep = np.cumsum(cuts[:-1]) == 0
+    cut = strings(data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets])
+    line = np.cumsum(opens_line)[gone]
+    return cut, np.bincount(row[gone][np.append(True, line[1:] != line[:-1])], minlength=len(texts))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",

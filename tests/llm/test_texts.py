@@ -1,12 +1,15 @@
+import os
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plinth.llm import similar
 from plinth.llm.language import fit_language_model, identify_language
-from plinth.llm.lines import remove_repeated_lines
+from plinth.llm.lines import remove_repeated_lines, without_spans
 from plinth.llm.quality import judge_quality
 from plinth.llm.shared import stored
 from plinth.llm.similar import join_similar
@@ -168,3 +171,27 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
     assert not shuffled() - before
     assert sorted(tuple(r) for r in table.collect()) == [(k, 143 if k < 6 else 142) for k in range(7)]
+
+
+def test_repeated_lines_leave_no_passing_tables(spark):
+    # Made-up passages of 50 words, of which two documents share one.
+    texts = [" ".join(f"w{i}x{j}" for j in range(50)) for i in (1, 2, 1)]
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    cut = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert texts_of(cut) == {0: texts[0], 1: texts[1], 2: ""}
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left == {"whole-repeats", "ends", "repeats"}
+
+
+def test_memory_for_cutting_passages_is_bounded():
+    text = "one two three four " * 5_000
+    texts = pa.array([text] * 200)
+    spans = pa.array([[{"first": 0, "last": 9}]] * 200)
+    tracemalloc.start()
+    cut = without_spans.func(texts, spans)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cut.field("text").to_pylist() == [text[len("one two three four " * 2 + "one two "):]] * 200
+    assert cut.field("lines").to_pylist() == [1] * 200
+    assert peak < 5 * len(text) * 200
